@@ -111,7 +111,9 @@ def delivery_times(fact: DataFrame, riders: DataFrame) -> DataFrame:
     pct = exact_percentiles(
         typed, ["vehicle_type"], "delivery_time", {"p50_minutes": 0.5, "p90_minutes": 0.9}, weight="k"
     ).drop("n")
-    return summary.join(pct, "vehicle_type", "left").select(
+    # The unknown vehicle type is a group of its own, so the keys match null-safely.
+    pct = pct.withColumnRenamed("vehicle_type", "_vt")
+    return summary.join(pct, summary["vehicle_type"].eqNullSafe(pct["_vt"]), "left").select(
         "vehicle_type", "deliveries", "avg_minutes", "min_minutes", "max_minutes", "p50_minutes", "p90_minutes"
     )
 
@@ -207,7 +209,7 @@ def hourly_order_heatmap(fact: DataFrame) -> DataFrame:
         F.hour("order_date").alias("hour"),
     ).agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.avg("order_value").cast("double").alias("avg_order_value"),
+        F.avg(F.col("order_value").cast("double")).alias("avg_order_value"),
     )
 
 
