@@ -13,9 +13,9 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from tiffin.session import local_session
 
-    session = local_session("tiffin-tests", cores=8, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tiffin-test-ckpt-"))
+    session = local_session(
+        "tiffin-tests", cores=8, shuffle_partitions=8, checkpoint_dir=tempfile.mkdtemp(prefix="tiffin-test-ckpt-")
+    )
     yield session
     session.stop()
 

@@ -24,11 +24,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a local one only when none is set."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    """The cluster's shared checkpoint folder; a local one only when none is set.
+
+    ``spark.checkpoint.dir`` is fixed when the application starts; a folder
+    given later through ``SparkContext.setCheckpointDir`` is used as well.
+    Only a session with neither (a laptop, a test) gets a local folder.
+    """
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="tiffin-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
@@ -46,10 +50,15 @@ def join_path(base: str, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
-def local_session(app: str = "tiffin", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app: str = "tiffin", cores: int | str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with the settings the engine expects (for tests and tools)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
