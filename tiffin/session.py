@@ -44,6 +44,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return join_path(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to disk) unless a store is chosen.
+
+    Commits write a changelog instead of a full snapshot each batch.  The
+    choice is fixed for a query at its first start on a checkpoint.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None) in (None, ""):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    if spark.conf.get(STATE_STORE_CONF) == ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
@@ -67,8 +83,6 @@ def local_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
