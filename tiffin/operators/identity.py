@@ -24,19 +24,35 @@ def contact_keys(customers: DataFrame) -> DataFrame:
     return email.unionByName(phone).where(F.col("key").isNotNull()).distinct()
 
 
-def duplicate_contacts(customers: DataFrame) -> DataFrame:
+def duplicate_contacts(customers: DataFrame, slice_rows: int = 1000, max_slices: int = 128) -> DataFrame:
     """Pairs of customers sharing an email or phone key, with what they share.
 
     The answer is a list of pairs, so its size is the sum over keys of the
     squared number of customers sharing the key; it is only formed for keys
-    held by at least two customers.
+    held by at least two customers.  A key held by many customers would put
+    all of its pairs into one task, so each key's members are cut into
+    slices (about ``slice_rows`` members each, at most ``max_slices``) and
+    every pair of slices is joined in its own task: a key of n members is
+    spread over up to ``max_slices``² tasks instead of one.
     """
     keys = contact_keys(customers)
-    shared = keys.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
-    members = keys.join(shared, ["kind", "key"], "left_semi")
-    a = members.select("kind", "key", F.col("customer_id").alias("customer_id_a"))
-    b = members.select("kind", "key", F.col("customer_id").alias("customer_id_b"))
-    pairs = a.join(b, ["kind", "key"]).where(F.col("customer_id_a") < F.col("customer_id_b"))
+    shared = (
+        keys.groupBy("kind", "key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("kind", "key", F.least(F.ceil(F.col("_n") / slice_rows), F.lit(max_slices)).cast("int").alias("_slices"))
+    )
+    members = keys.join(shared, ["kind", "key"]).withColumn(
+        "_slice", F.pmod(F.xxhash64("customer_id"), F.col("_slices")).cast("int")
+    )
+    other_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    a = members.select(
+        "kind", "key", F.col("_slice").alias("_sa"), other_slice.alias("_sb"), F.col("customer_id").alias("customer_id_a")
+    )
+    b = members.select(
+        "kind", "key", other_slice.alias("_sa"), F.col("_slice").alias("_sb"), F.col("customer_id").alias("customer_id_b")
+    )
+    pairs = a.join(b, ["kind", "key", "_sa", "_sb"]).where(F.col("customer_id_a") < F.col("customer_id_b"))
     per_pair = pairs.groupBy("customer_id_a", "customer_id_b").agg(
         F.max(F.col("kind") == "email").alias("_email"), F.max(F.col("kind") == "phone").alias("_phone")
     )
@@ -62,6 +78,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_ever
     """
     spark = edges.sparkSession
     shared_dir(spark)
+    # The edges are read once per round; materialise them once.
+    edges = edges.checkpoint()
     labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     for round_no in range(1, max_rounds + 1):
         offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
@@ -82,6 +100,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_ever
             jumped = jumped.cache()
         before = labels.select("node", F.col("label").alias("before"))
         changed = jumped.join(before, "node").where(F.col("label") != F.col("before")).limit(1).count()
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             return labels
