@@ -153,3 +153,83 @@ def test_edge_records(spark, scratch):
     assert quarantine == {(s, q): reason for s, q, reason in model.rejected}
     accepted = {r.order_id for r in log_queries.conform_fact_orders(spark, scratch).collect()}
     assert accepted == {1, 2, 3, 8, 11, 9223372036854775807}
+
+
+def test_merge_and_backfill(spark, scale):
+    import pyarrow.parquet as pq
+
+    from tiffin.plans import mart_jobs
+
+    path, model = scale
+    fact = [tuple(naive_utc(v) for v in r.values()) for r in pq.read_table(f"{path}/fact_orders.parquet").select(FACT_COLUMNS).to_pylist()]
+    latest = {oid: rs[-1] for oid, rs in model.by_order().items()}
+    kept = {r for r in fact if r[0] not in latest}
+    want = list(kept) + [fact_tuple(r) for r in latest.values()]
+    assert rows(mart_jobs.merge_stream_into_fact(spark, path)) == expected(want)
+
+    start, end = dt.datetime(2026, 11, 25), dt.datetime(2026, 11, 28)
+    in_fact = {r[0] for r in fact}
+    in_range = [r for r in model.accepted if start <= r["arrival_ts"] < end]
+    want = [fact_tuple(r) for r in model.first_per_order(in_range) if r["order_id"] not in in_fact]
+    assert rows(mart_jobs.backfill_orders(spark, path)) == expected(want)
+
+
+def test_jdbc_append_is_lossless_and_skips_present_keys(spark, scale):
+    from tiffin.plans import mart_jobs
+
+    path, model = scale
+    want = [fact_tuple(r) for r in model.first_per_order(model.accepted)]
+    assert rows(mart_jobs.jdbc_append_orders(spark, path)) == expected(want)
+
+
+def test_schema_drift_report(spark, scale):
+    from tests.log_model import FIELDS, load_json
+
+    path, model = scale
+    counts = Counter()
+    for r in model.records.values():
+        obj = load_json(r["data"])
+        if not isinstance(obj, dict):
+            continue
+        for name in obj:
+            if name not in FIELDS:
+                counts[(name, "unknown")] += 1
+        for name in FIELDS:
+            if name not in obj:
+                counts[(name, "missing")] += 1
+    want = [(name, kind, n) for (name, kind), n in counts.items()]
+    assert rows(log_queries.schema_drift_report(spark, path)) == expected(want)
+
+
+def test_stream_arrival_lag(spark, scale):
+    path, model = scale
+
+    def percentile(values, p):
+        pos = p * (len(values) - 1)
+        lo = int(pos)
+        hi = min(lo + 1, len(values) - 1)
+        return values[lo] + (values[hi] - values[lo]) * (pos - lo)
+
+    hours = {}
+    for r in model.accepted:
+        if r["order_date"] is not None:
+            hour = r["arrival_ts"].replace(minute=0, second=0, microsecond=0)
+            hours.setdefault(hour, []).append((r["arrival_ts"] - r["order_date"]).total_seconds())
+    want = []
+    for hour, lags in hours.items():
+        lags.sort()
+        late = sum(1 for x in lags if x > 600) / len(lags)
+        want.append((hour, len(lags), percentile(lags, 0.5), percentile(lags, 0.95), late))
+    got = log_queries.stream_arrival_lag(spark, path).collect()
+    assert rows_close(got, want)
+
+
+def rows_close(got, want) -> bool:
+    by_key = {r[0]: r for r in want}
+    assert {naive_utc(r[0]) for r in got} == set(by_key)
+    for r in got:
+        w = by_key[naive_utc(r[0])]
+        assert r[1] == w[1]
+        for a, b in zip(r[2:], w[2:]):
+            assert abs(a - b) <= 1e-6 * max(1.0, abs(b)), (r, w)
+    return True
