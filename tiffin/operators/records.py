@@ -50,20 +50,24 @@ def parse_log(log: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", J.reject_reason(F.col("raw"), F.col("typed")))
 
 
-def accepted_records(log: DataFrame) -> DataFrame:
-    """Distinct log records that can become fact rows, typed, with their log position.
+def accepted_records(log: DataFrame, distinct: bool = True) -> DataFrame:
+    """Log records that can become fact rows, typed, with their log position.
 
     Accepted: one JSON object, non-null OrderID, every present non-null field
-    fits its type, status at most 50 characters.  One row per distinct
-    (shard_id, sequence_number); values as parsed, status text unchanged.
+    fits its type, status at most 50 characters.  Values as parsed, status
+    text unchanged.  With ``distinct`` there is one row per distinct
+    (shard_id, sequence_number).  Without it, copies of a record stay; a
+    caller that keeps one record per order by log position leaves them in,
+    because copies tie on that position and the pick removes them anyway,
+    which saves a shuffle of the whole log.
     """
     parsed = parse_log(log)
-    return (
+    accepted = (
         parsed.where(F.col("reason").isNull())
         .select(*POSITION, *J.order_columns(F.col("typed")))
         .select(*POSITION, *FACT_ORDERS.names)
-        .distinct()
     )
+    return accepted.distinct() if distinct else accepted
 
 
 def rejected_records(log: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def corrupt_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def dedup_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order once, from its first accepted record in log order (no watermark)."""
-    return L.first_accepted(R.accepted_records(tables.order_log(spark, tables_dir)))
+    return L.first_accepted(R.accepted_records(tables.order_log(spark, tables_dir), distinct=False))
 
 
 def late_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,7 +145,7 @@ def generate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_stream_into_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after upserting the log's latest record per order (committed atomically)."""
     table_dir = join_path(run_dir(spark, "merge"), "fact_orders")
-    accepted = R.accepted_records(tables.order_log(spark, tables_dir))
+    accepted = R.accepted_records(tables.order_log(spark, tables_dir), distinct=False)
     merged = M.merge_latest(tables.fact_orders(spark, tables_dir), accepted)
     commit_version(spark, table_dir, merged)
     return read_current(spark, table_dir)
@@ -154,7 +154,7 @@ def merge_stream_into_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders of an arrival range that the fact does not hold, appended as a new segment."""
     segments = join_path(run_dir(spark, "backfill"), "fact_orders_backfill")
-    accepted = R.accepted_records(tables.order_log(spark, tables_dir))
+    accepted = R.accepted_records(tables.order_log(spark, tables_dir), distinct=False)
     rows = M.backfill_rows(accepted, tables.fact_orders(spark, tables_dir), BACKFILL_START, BACKFILL_END)
     segment = join_path(segments, f"segment={uuid.uuid4().hex[:12]}")
     rows.write.parquet(segment)
@@ -170,7 +170,7 @@ def jdbc_append_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     url = f"jdbc:derby:memory:tiffin_{uuid.uuid4().hex[:12]};create=true"
     options = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    rows = first_accepted(R.accepted_records(tables.order_log(spark, tables_dir)))
+    rows = first_accepted(R.accepted_records(tables.order_log(spark, tables_dir), distinct=False))
     jdbc.create_empty_table(rows, url, "FACT_ORDERS", options)
     jdbc.append_new(rows, url, "FACT_ORDERS", options)
     jdbc.append_new(rows, url, "FACT_ORDERS", options)
