@@ -243,16 +243,31 @@ def rolling_7day_restaurant_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
-def running_customer_spend(fact: DataFrame) -> DataFrame:
-    """Each customer's cumulative spend after each order, peers sharing a value."""
+def running_customer_spend(fact: DataFrame, block: str = "hour") -> DataFrame:
+    """Each customer's cumulative spend after each order, peers sharing a value.
+
+    A running sum over a customer's whole history would put all of a very
+    busy customer's rows into one task.  Instead each customer's orders are
+    cut into time blocks (``block``, a ``date_trunc`` unit): one small window
+    over per-block totals gives each block's starting offset, and the running
+    sum inside a block is a window partitioned by (customer, block).  Peers
+    (equal order time and id) share a block, so they still share a value.
+    """
     rows = distinct_orders(fact).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    w = (
-        Window.partitionBy("customer_id")
+    rows = rows.select("customer_id", "order_id", "order_date", "order_value", F.date_trunc(block, "order_date").alias("_block"))
+    totals = rows.groupBy("customer_id", "_block").agg(F.sum("order_value").alias("_block_value"))
+    before = Window.partitionBy("customer_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("customer_id", "_block", F.sum("_block_value").over(before).alias("_offset"))
+    inside = (
+        Window.partitionBy("customer_id", "_block")
         .orderBy("order_date", "order_id")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = F.coalesce(F.sum("order_value").over(w), F.lit(0)).cast(MONEY_SUM)
-    return rows.select("customer_id", "order_id", "order_date", "order_value", running.alias("running_value"))
+    within = rows.withColumn("_within", F.sum("order_value").over(inside))
+    running = (F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))).cast(MONEY_SUM)
+    return within.join(offsets, ["customer_id", "_block"], "left").select(
+        "customer_id", "order_id", "order_date", "order_value", running.alias("running_value")
+    )
 
 
 def rider_rank_within_vehicle(riders: DataFrame) -> DataFrame:
