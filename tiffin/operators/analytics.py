@@ -10,6 +10,8 @@ before anything is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +70,29 @@ def popular_restaurants(fact: DataFrame, restaurants: DataFrame, k: int = 10) ->
     )
 
 
+def popular_items(
+    fact: DataFrame, item: str = "restaurant_id", k: int = 10, within: Sequence[str] = ()
+) -> DataFrame:
+    """The ``k`` most-ordered values of ``item`` (within each group of ``within``).
+
+    Cancelled orders are left out; rows with a null item are not ranked.
+    Order is by order count descending, then item ascending, and ``rank`` is
+    1..k without ties.  ``item`` may be any column of the rows, so item-level
+    data ranks unchanged.  Orders are counted per (group, item) before the
+    ranking window, so the window sees one row per item, never raw orders.
+    """
+    rows = distinct_orders(fact).where(F.col(item).isNotNull() & not_cancelled())
+    per_item = rows.groupBy(*within, item).agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("order_value").cast(MONEY_SUM).alias("order_value")
+    )
+    w = Window.partitionBy(*within).orderBy(F.desc("order_count"), F.asc(item))
+    return (
+        per_item.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select(*within, item, "order_count", "order_value", "rank")
+    )
+
+
 def popular_cuisines(fact: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Orders and value per cuisine (not cancelled), ranked by count then name, nulls last."""
     rows = distinct_orders(fact).where(not_cancelled())

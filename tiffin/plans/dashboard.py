@@ -34,6 +34,11 @@ def popular_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.popular_restaurants(_fact(spark, tables_dir), tables.dim_restaurants(spark, tables_dir), 10)
 
 
+def popular_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most-ordered restaurants, as items (the order data carries no menu items)."""
+    return A.popular_items(_fact(spark, tables_dir), "restaurant_id", 10)
+
+
 def popular_cuisines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and order value per cuisine, ranked."""
     return A.popular_cuisines(_fact(spark, tables_dir), tables.dim_restaurants(spark, tables_dir))
