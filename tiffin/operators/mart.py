@@ -144,20 +144,19 @@ def compact(spark: SparkSession, source: str, table_dir: str, target_bytes: int
     return read_current(spark, table_dir)
 
 
-def write_by_day(
-    fact: DataFrame, path: str, files_per_day: int = 1, max_records_per_file: int = 5_000_000
-) -> None:
+def write_by_day(fact: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     """Write the fact into one folder per UTC order day (null dates in a folder of their own).
 
     Dynamic partition overwrite: writing some days again replaces exactly
-    those days' folders.  Rows are spread over ``files_per_day`` hash buckets
-    per day, so a busy day is written by several tasks instead of one.
+    those days' folders.  Rows are rebalanced by day before the write, so
+    each task writes few day folders; adaptive execution splits a very busy
+    day over several tasks (files) and packs quiet days together, sized by
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
     day = F.to_date("order_date").alias("order_day")
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(files_per_day))
     (
         fact.select("*", day)
-        .repartition(F.col("order_day"), bucket)
+        .hint("rebalance", "order_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
