@@ -173,7 +173,9 @@ def jdbc_append_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = first_accepted(R.accepted_records(tables.order_log(spark, tables_dir), distinct=False))
     jdbc.create_empty_table(rows, url, "FACT_ORDERS", options)
     jdbc.append_new(rows, url, "FACT_ORDERS", options)
-    jdbc.append_new(rows, url, "FACT_ORDERS", options)
+    # The repeated append reads the keys already present over four connections.
+    ranges = {"partitionColumn": "order_id", "lowerBound": "0", "upperBound": "10000000000", "numPartitions": "4"}
+    jdbc.append_new(rows, url, "FACT_ORDERS", options, key_read_options=ranges)
     back = jdbc.read_table(spark, url, "FACT_ORDERS", options)
     return back.select(*[F.col(c).cast(t).alias(c) for c, t in zip(FACT_ORDERS.names, _fact_types())])
 
