@@ -390,3 +390,38 @@ def first_order_per_customer(fact: DataFrame) -> DataFrame:
             "orders_at_first",
         )
     )
+
+
+def late_delivery_rate_by_restaurant(fact: DataFrame, service_minutes: int = 60) -> DataFrame:
+    """Per restaurant and UTC week: delivered orders, those slower than ``service_minutes``, and their share.
+
+    A week starts on Monday.  Only delivered orders with a recorded delivery
+    time count; exact repeated fact rows count once.  The rate flags kitchens
+    or areas that keep missing the service level.
+    """
+    rows = distinct_orders(fact).where(
+        is_delivered() & F.col("restaurant_id").isNotNull() & F.col("order_date").isNotNull()
+        & F.col("delivery_time").isNotNull()
+    )
+    late = F.when(F.col("delivery_time") > service_minutes, 1).otherwise(0)
+    return (
+        rows.groupBy("restaurant_id", F.to_date(F.date_trunc("week", "order_date")).alias("week"))
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.sum(late).cast("bigint").alias("late_deliveries"))
+        .withColumn("late_rate", F.col("late_deliveries") / F.col("deliveries"))
+    )
+
+
+def rider_hourly_utilisation(fact: DataFrame) -> DataFrame:
+    """Per rider and UTC hour of ordering: deliveries and delivered minutes.
+
+    Only delivered orders with a rider and an order time count; exact repeated
+    rows count once, and a null delivery time adds no minutes.  Idle and
+    overloaded hours show where shifts need riders.
+    """
+    rows = distinct_orders(fact).where(
+        is_delivered() & F.col("rider_id").isNotNull() & F.col("order_date").isNotNull()
+    )
+    return rows.groupBy("rider_id", F.date_trunc("hour", "order_date").alias("hour")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.coalesce(F.sum("delivery_time"), F.lit(0)).cast("bigint").alias("delivered_minutes"),
+    )

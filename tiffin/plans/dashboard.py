@@ -177,3 +177,13 @@ def cancellation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_order_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per cuisine for each day of the week after the data ends."""
     return M.daily_order_forecast(_fact(spark, tables_dir), tables.dim_restaurants(spark, tables_dir))
+
+
+def late_delivery_rate_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of each restaurant's deliveries slower than an hour."""
+    return A.late_delivery_rate_by_restaurant(_fact(spark, tables_dir), 60)
+
+
+def rider_hourly_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries and delivered minutes per rider and UTC hour."""
+    return A.rider_hourly_utilisation(_fact(spark, tables_dir))
