@@ -5,7 +5,10 @@ record, record count) and merges it into the table: the later record by
 (arrival, shard, sequence) wins, so a late batch never brings back an older
 status, and counts add up.  Every row remembers the last batch that changed
 it, so a retried batch, whose orders all carry its id or a later one, is not
-counted twice.  The table is partitioned by a hash bucket of the order id.
+counted twice.  The table is partitioned by a hash bucket of the order id;
+the number of buckets is the stream's shuffle partition count, which the
+checkpoint records and restores on every restart, so the layout of an
+existing table never changes under it.
 """
 
 from __future__ import annotations
@@ -69,7 +72,7 @@ def start_status_updates(
     table_dir: str,
     checkpoint: str,
     trigger: dict[str, Any] | None = None,
-    buckets: int = 64,
+    buckets: int | None = None,
     copy_horizon: str = "1 day",
 ) -> StreamingQuery:
     """Upsert each batch's latest status per order into the status table."""
@@ -80,7 +83,8 @@ def start_status_updates(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch_latest(batch, batch_id, buckets), table_dir, ["order_id"], "bucket", combine)
+        n = buckets or int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        upsert(batch_latest(batch, batch_id, n), table_dir, ["order_id"], "bucket", combine)
 
     return (
         records.writeStream.foreachBatch(sink)
