@@ -6,6 +6,7 @@ handful of numbers (feature means, cluster centres) ever reach the driver.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
@@ -44,24 +45,38 @@ def _nearest(z: list[Column], centres: list[list[float]]) -> Column:
     return out
 
 
-def rfm_segments(fact: DataFrame, as_of: datetime | str, k: int = 4, seed: int = 17, max_rounds: int = 200) -> DataFrame:
+def rfm_segments(
+    fact: DataFrame,
+    as_of: datetime | str,
+    k: int = 4,
+    seed: int = 17,
+    max_rounds: int = 200,
+    rows_per_partition: int = 1_000_000,
+) -> DataFrame:
     """Customers in k segments by standardised recency, frequency and spend.
 
     k-means (k-means|| start) followed by Lloyd rounds until the assignment is
     a fixpoint: every customer is nearest to the mean of its own segment.
+    The standardised features (one narrow row per customer) are cached in
+    partitions of about ``rows_per_partition`` customers, since every k-means
+    iteration and every Lloyd round scans them.
     """
     feats = rfm_features(fact, as_of)
     stats = feats.agg(
-        *[F.avg(c).alias(f"m_{c}") for c in RFM], *[F.stddev_pop(c).alias(f"s_{c}") for c in RFM]
+        F.count(F.lit(1)).alias("_n"),
+        *[F.avg(c).alias(f"m_{c}") for c in RFM],
+        *[F.stddev_pop(c).alias(f"s_{c}") for c in RFM],
     ).first()
+    partitions = max(1, math.ceil(stats["_n"] / rows_per_partition))
     z = []
     for c in RFM:
         s = stats[f"s_{c}"] or 1.0
         z.append(((F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(s if s > 0 else 1.0)).alias(f"z_{c}"))
-    scaled = feats.select("*", *z).cache()
+    scaled = feats.select("*", *z).repartition(partitions).cache()
     zcols = [F.col(f"z_{c}") for c in RFM]
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in RFM], outputCol="features").transform(scaled)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
+    # k-means gives the start; the Lloyd rounds below refine it to an exact fixpoint.
+    model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         assigned = scaled.withColumn("segment", _nearest(zcols, centres))
