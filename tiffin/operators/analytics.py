@@ -273,22 +273,26 @@ def running_customer_spend(fact: DataFrame, block: str = "hour") -> DataFrame:
 
     A running sum over a customer's whole history would put all of a very
     busy customer's rows into one task.  Instead each customer's orders are
-    cut into time blocks (``block``, a ``date_trunc`` unit): one small window
-    over per-block totals gives each block's starting offset, and the running
-    sum inside a block is a window partitioned by (customer, block).  Peers
+    cut into time blocks (``block``, a ``date_trunc`` unit) and rows are
+    partitioned by (customer, block): one pass over that partitioning gives
+    the running sum inside each block and each block's total.  A small
+    window over one row per block turns the totals into each block's
+    starting offset, and only those rows move to be joined back.  Peers
     (equal order time and id) share a block, so they still share a value.
     """
     rows = distinct_orders(fact).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     rows = rows.select("customer_id", "order_id", "order_date", "order_value", F.date_trunc(block, "order_date").alias("_block"))
-    totals = rows.groupBy("customer_id", "_block").agg(F.sum("order_value").alias("_block_value"))
+    in_block = Window.partitionBy("customer_id", "_block")
+    ordered = in_block.orderBy("order_date", "order_id")
+    within = rows.select(
+        "*",
+        F.sum("order_value").over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_within"),
+        F.sum("order_value").over(in_block).alias("_block_value"),
+        F.row_number().over(ordered).alias("_pos"),
+    )
+    blocks = within.where(F.col("_pos") == 1).select("customer_id", "_block", "_block_value")
     before = Window.partitionBy("customer_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("customer_id", "_block", F.sum("_block_value").over(before).alias("_offset"))
-    inside = (
-        Window.partitionBy("customer_id", "_block")
-        .orderBy("order_date", "order_id")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = rows.withColumn("_within", F.sum("order_value").over(inside))
+    offsets = blocks.select("customer_id", "_block", F.sum("_block_value").over(before).alias("_offset"))
     running = (F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))).cast(MONEY_SUM)
     return within.join(offsets, ["customer_id", "_block"], "left").select(
         "customer_id", "order_id", "order_date", "order_value", running.alias("running_value")
