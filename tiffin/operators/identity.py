@@ -18,10 +18,16 @@ from tiffin.session import shared_dir
 
 
 def contact_keys(customers: DataFrame) -> DataFrame:
-    """(customer_id, kind, key) for every usable email and phone key."""
-    email = customers.select("customer_id", F.lit("email").alias("kind"), email_key("customer_email").alias("key"))
-    phone = customers.select("customer_id", F.lit("phone").alias("kind"), phone_key("customer_phone").alias("key"))
-    return email.unionByName(phone).where(F.col("key").isNotNull()).distinct()
+    """(customer_id, kind, key) for every usable email and phone key, from one scan."""
+    keys = F.array(
+        F.struct(F.lit("email").alias("kind"), email_key("customer_email").alias("key")),
+        F.struct(F.lit("phone").alias("kind"), phone_key("customer_phone").alias("key")),
+    )
+    return (
+        customers.select("customer_id", F.inline(keys))
+        .where(F.col("key").isNotNull())
+        .distinct()
+    )
 
 
 def duplicate_contacts(customers: DataFrame, slice_rows: int = 1000, max_slices: int = 128) -> DataFrame:
