@@ -233,3 +233,20 @@ def rows_close(got, want) -> bool:
         for a, b in zip(r[2:], w[2:]):
             assert abs(a - b) <= 1e-6 * max(1.0, abs(b)), (r, w)
     return True
+
+
+def test_status_transition_matrix(spark, scale):
+    path, model = scale
+    pairs = Counter()
+    for rs in model.by_order().values():
+        for a, b in zip(rs, rs[1:]):
+            pairs[(status_key(a["order_status"]), status_key(b["order_status"]))] += 1
+    want = [(a, b, n) for (a, b), n in pairs.items()]
+    assert rows(log_queries.status_transition_matrix(spark, path)) == expected(want)
+    # Minute blocks put nearly every pair across a block edge.
+    from tiffin.operators import log_reports
+    from tiffin.operators.records import accepted_records
+    from tiffin.sources import tables
+
+    by_minute = log_reports.status_transitions(accepted_records(tables.order_log(spark, path)), "minute")
+    assert rows(by_minute) == expected(want)

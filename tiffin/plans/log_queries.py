@@ -91,3 +91,8 @@ def fact_stream_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     """Per order in the log: accepted records, statuses and rows in the fact table."""
     accepted = R.accepted_records(tables.order_log(spark, tables_dir))
     return L.reconcile_with_fact(accepted, tables.fact_orders(spark, tables_dir))
+
+
+def status_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of consecutive status pairs over each order's accepted records, in log order."""
+    return L.status_transitions(R.accepted_records(tables.order_log(spark, tables_dir)))
