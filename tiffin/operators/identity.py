@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.text import email_key, phone_key
-from tiffin.session import shared_dir
+from tiffin.operators.components import connected_components
 
 
 def contact_keys(customers: DataFrame) -> DataFrame:
@@ -67,50 +67,10 @@ def duplicate_contacts(customers: DataFrame, slice_rows: int = 1000, max_slices:
 
 
 def star_edges(keys: DataFrame) -> DataFrame:
-    """Undirected edges linking each key's customers to the key's least customer."""
+    """Edges linking each key's customers to the key's least customer."""
     hub = keys.groupBy("kind", "key").agg(F.min("customer_id").alias("hub"))
     spokes = keys.join(hub, ["kind", "key"]).where(F.col("customer_id") != F.col("hub"))
-    edges = spokes.select(F.col("customer_id").alias("src"), F.col("hub").alias("dst"))
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
-    """(node, label) where label is the least node reachable from node.
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    least label among itself and its neighbours, then the label of its label.
-    Rounds stop when no label changes.  ``max_rounds`` only guards against a
-    runaway loop; reaching it raises instead of returning partial components.
-    """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    # The edges are read once per round; materialise them once.
-    edges = edges.checkpoint()
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for round_no in range(1, max_rounds + 1):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        improved = (
-            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        )
-        # Pointer jumping: adopt the label of your label.
-        hop = improved.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = improved.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
-        )
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.cache()
-        before = labels.select("node", F.col("label").alias("before"))
-        changed = jumped.join(before, "node").where(F.col("label") != F.col("before")).limit(1).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    return spokes.select(F.col("customer_id").alias("src"), F.col("hub").alias("dst")).distinct()
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:

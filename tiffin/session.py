@@ -2,8 +2,8 @@
 
 Times are UTC instants throughout, so every entry point pins the session time
 zone.  Jobs that write intermediate tables put them under the shared folder the
-cluster names in ``spark.checkpoint.dir``; a local default is set only when the
-setting is absent (as in tests).
+cluster names in ``spark.checkpoint.dir``.  A local folder stands in for it only
+on a local master, where driver and executors are one process.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -28,10 +28,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` is fixed when the application starts; a folder
     given later through ``SparkContext.setCheckpointDir`` is used as well.
-    Only a session with neither (a laptop, a test) gets a local folder.
+    Only a local master with neither (a laptop, a test) gets a local folder;
+    executors on other machines could not read it, so a cluster must set one.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tiffin-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
@@ -44,6 +48,19 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return join_path(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder, and read back.
+
+    Cuts lineage: later steps read the files instead of computing ``df`` again,
+    also after executors are lost.  The files stay until the cluster clears
+    its shared folder, because the returned DataFrame reads them lazily.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 
