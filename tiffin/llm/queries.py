@@ -6,15 +6,49 @@ returns one row per document unless its docstring says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.exact_dedup import exact_groups
+from tiffin.llm.language_id import identify_languages, learn_languages
 from tiffin.llm.line_dedup import drop_repeated_lines
 from tiffin.llm.pii import BASE_KINDS, personal_data
+from tiffin.llm.simhash import near_duplicate_groups
+from tiffin.llm.token_counts import token_counts
 from tiffin.sources.tables import read_table
 
 
+#: A document with more tokens than this doesn't fit one training sequence.
+SEQUENCE_TOKENS = 512
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training, decided by its id alone: one third of all."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every text, learned from the labelled documents that aren't held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = identify_languages(docs, learn_languages(docs.where(~held_out()).select("text", "lang")))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the group of near duplicates it belongs to."""
+    found = near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every text, and whether it is longer than one training sequence."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts(read_table(spark, tables_dir, "documents"), file)
+    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays for each text, the size of its group, and the digest of its normalised text."""
     return exact_groups(read_table(spark, tables_dir, "documents"))
