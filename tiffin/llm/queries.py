@@ -11,15 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.decontaminate import find_benchmark_items
 from tiffin.llm.exact_dedup import exact_groups
 from tiffin.llm.language_id import identify_languages, learn_languages
 from tiffin.llm.line_dedup import drop_repeated_lines
+from tiffin.llm.mixing import DOMAINS, domain_totals, mix_to_targets, stored_posteriors
 from tiffin.llm.pii import BASE_KINDS, personal_data
+from tiffin.llm.sharding import balanced_shards
 from tiffin.llm.simhash import near_duplicate_groups
 from tiffin.llm.token_counts import token_counts
 from tiffin.sources.tables import read_table
 
 
+#: The mix wanted for training, as shares of all tokens.
+WEIGHTS = {"good": 0.85, "poor": 0.10, "toxic": 0.05}
+SHARDS = 24
 #: A document with more tokens than this doesn't fit one training sequence.
 SEQUENCE_TOKENS = 512
 
@@ -29,6 +35,29 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domain probabilities of every document, and the rate and copies that bring the corpus to ``WEIGHTS``."""
+    posteriors = stored_posteriors(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    total = sum(domain_totals(posteriors))
+    mixed = mix_to_targets(posteriors, {name: share * total for name, share in WEIGHTS.items()})
+    return mixed.select(
+        "doc_id", "tokens", *[F.col("posterior")[k].alias(f"p_{name}") for k, name in enumerate(DOMAINS)], "rate", "copies"
+    )
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's shard and place in it; shards are near equal in bytes and equal texts share one."""
+    placed = balanced_shards(read_table(spark, tables_dir, "documents"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per document and benchmark item found in it, with their edit distance; clean documents have none."""
+    return find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every text, learned from the labelled documents that aren't held out."""
     docs = read_table(spark, tables_dir, "documents")
