@@ -38,12 +38,18 @@ def words_and_symbols(text: Column) -> Column:
 
 
 def domain_posteriors(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 10_000
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    sample_docs: int = 10_000,
+    vocabulary_size: int = 20_000,
 ) -> DataFrame:
     """Each document's id, ``tokens`` (words and symbol runs) and ``posterior`` (one probability per domain).
 
     The classifier is fitted on a sample of about ``sample_docs`` labelled
-    documents, whole texts; it scores all documents.  Where fewer than two
+    documents, whole texts, over their ``vocabulary_size`` most frequent words;
+    it scores all documents.  Where fewer than two
     domains are labelled there is nothing to tell apart: every document gets
     the labelled domain, or equal probabilities without any label.  A null text
     counts as empty.  Other columns of ``docs`` are ignored.
@@ -60,9 +66,9 @@ def domain_posteriors(
         flat = [p / sum(flat) for p in flat]
         return rows.select("doc_id", F.size("words").cast("long").alias("tokens"), F.array(*map(F.lit, flat)).alias("posterior"))
     vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=5000, minDF=min(20.0, max(1.0, train.count() / 50)), binary=True
+        inputCol="words", outputCol="features", vocabSize=vocabulary_size, minDF=5.0 if train.count() >= 1000 else 1.0, binary=True
     ).fit(train)
-    learner = LogisticRegression(family="multinomial", maxIter=50, regParam=1e-3, elasticNetParam=1.0, standardization=False)
+    learner = LogisticRegression(family="multinomial", maxIter=50, regParam=3e-4, elasticNetParam=1.0, standardization=False)
     model = learner.fit(vocabulary.transform(train).select("features", "label"))
     scored = model.transform(vocabulary.transform(rows)).select(
         "doc_id", F.size("words").cast("long").alias("tokens"), vector_to_array("probability").alias("posterior")

@@ -19,6 +19,7 @@ from tiffin.llm.mixing import DOMAINS, domain_totals, mix_to_targets, stored_pos
 from tiffin.llm.pii import BASE_KINDS, personal_data
 from tiffin.llm.sharding import balanced_shards
 from tiffin.llm.simhash import near_duplicate_groups
+from tiffin.llm.suffix_dedup import remove_repeats
 from tiffin.llm.token_counts import token_counts
 from tiffin.sources.tables import read_table
 
@@ -78,6 +79,11 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes removed because they lie in a 200-byte string found elsewhere too, and the digest of what stays."""
+    return remove_repeats(read_table(spark, tables_dir, "documents"), length=200).drop("kept")
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays for each text, the size of its group, and the digest of its normalised text."""
     return exact_groups(read_table(spark, tables_dir, "documents"))
