@@ -125,6 +125,22 @@ EDGE_PAYLOADS = [
     b'{"OrderID": 11, "Notes": "\xc3\xa9t\xc3\xa9 \xff"}',
     b'{"OrderID": 12, "DeliveryTime": 3000000000}',
     b'{"OrderID": 9223372036854775807}',
+    # More than one object, or text after it, also such that closes what a parser may have wrapped around it.
+    b'{"OrderID": 20} trailing text',
+    b'{"OrderID": 21}{"OrderID": 22}',
+    b'{"OrderID": 23}, {"OrderID": 24}',
+    b'{"OrderID": 25}, "value": {"OrderID": 26}',
+    b'{"OrderID": 27}], "x": [1',
+    # Order times that are not a full date and time, and values of another JSON type.
+    b'{"OrderID": 30, "OrderDate": 1764000000}',
+    b'{"OrderID": 31, "OrderDate": "2026-1-4T1:2:3"}',
+    b'{"OrderID": 32, "OrderDate": "2026-11-24T10:00:00 Europe/Paris"}',
+    b'{"OrderID": 33, "OrderDate": "T10:00:00"}',
+    b'{"OrderID": 34, "OrderDate": "2026-02-30T10:00:00"}',
+    b'{"OrderID": 35, "OrderStatus": {"a": 1}}',
+    b'{"OrderID": 36, "OrderStatus": 7}',
+    b'{"OrderID": 37, "OrderValue": "12.50"}',
+    b' {"OrderID": 38, "OrderDate": "2026-11-24T10:00:00Z"}\n',
 ]
 
 
@@ -152,7 +168,7 @@ def test_edge_records(spark, scratch):
     quarantine = {(r.shard_id, r.sequence_number): r.reason for r in log_queries.corrupt_record_quarantine(spark, scratch).collect()}
     assert quarantine == {(s, q): reason for s, q, reason in model.rejected}
     accepted = {r.order_id for r in log_queries.conform_fact_orders(spark, scratch).collect()}
-    assert accepted == {1, 2, 3, 8, 11, 9223372036854775807}
+    assert accepted == {1, 2, 3, 8, 11, 38, 9223372036854775807}
 
 
 def test_merge_and_backfill(spark, scale):

@@ -5,14 +5,19 @@ leading zeros, no NaN, no raw control characters) so that "one JSON object"
 means what a standard JSON reader means by it.  Two parses are made of each
 payload, both inside the JVM:
 
-* a ``map<string,string>`` parse, which is null unless the payload is one JSON
-  object, and tells for each top-level name whether it is present and non-null;
-* a typed parse against the order schema, which binds names case-sensitively,
-  rounds amounts half-up to cents, reads zoneless times as UTC and converts
-  offsets, and turns a value that does not fit its type into null.
-
-A field whose raw value is present and non-null but whose typed value is null
-did not fit its type.
+* one gives the JSON type of every top-level field;
+* one is typed against the order schema.  It binds names case-sensitively,
+  rounds amounts half-up to cents, and turns a value that does not fit its type
+  into null.
+
+Spark's parser stops after the first value and ignores what follows.  So each
+parse reads the payload inside a wrapper of its own: as the value of a field
+that another field follows, and as the only item of a list.  Text that closes or
+continues one wrapper breaks the other; both parse only when the payload is one
+JSON object.
+
+A field that is present and non-null but whose typed value is null, or whose
+JSON type is not the field's, did not fit.
 """
 
 from __future__ import annotations
@@ -35,8 +40,17 @@ STRICT_JSON = {
     "timeZone": "UTC",
 }
 
-ORDER_STRUCT = T.StructType([T.StructField(name, ORDER_FIELD_TYPES[name][1]) for name in ORDER_JSON_FIELDS])
-RAW_FIELDS = T.MapType(T.StringType(), T.StringType())
+#: The order schema as it is read, with times still as text.
+ORDER_STRUCT = T.StructType(
+    [
+        T.StructField(name, T.StringType() if isinstance(ORDER_FIELD_TYPES[name][1], T.TimestampType) else ORDER_FIELD_TYPES[name][1])
+        for name in ORDER_JSON_FIELDS
+    ]
+)
+FOLLOWED = "value map<string,variant>, end int"
+
+#: A full date and time of ISO-8601, with or without an offset.
+DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
 
 # Reject reasons, in the order they are tested.
 NOT_JSON = "not_json"
@@ -51,35 +65,62 @@ def payload_text(data: Column | str = "data") -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
-def raw_fields(payload: Column) -> Column:
-    """Top-level names of one JSON object with their raw text; null if not an object."""
-    return F.from_json(payload, RAW_FIELDS, STRICT_JSON)
+def field_types(payload: Column) -> Column:
+    """Top-level names of one JSON object with their JSON types, null for a JSON null; null if not an object."""
+    followed = F.from_json(F.concat(F.lit('{"value":'), payload, F.lit(',"end":1}')), FOLLOWED, STRICT_JSON)
+
+    def types(fields: Column) -> Column:
+        return F.transform_values(fields, lambda _, v: F.when(~F.is_variant_null(v), F.schema_of_variant(v)))
+
+    # The lambda reads both fields of one parse.
+    return F.get(F.transform(F.array(followed), lambda x: F.when(x["end"] == 1, types(x["value"]))), F.lit(0))
+
+
+def order_time(text: Column) -> Column:
+    """An ISO-8601 date and time as an instant, zoneless ones read as UTC; null for any other text."""
+    zoned = F.when(text.rlike("(Z|[+-]..:..)$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(DATE_TIME), zoned.try_cast("timestamp"))
 
 
 def typed_order(payload: Column) -> Column:
     """The payload parsed against the order schema (a struct of the ten fields)."""
-    return F.from_json(payload, ORDER_STRUCT, STRICT_JSON)
+    items = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(ORDER_STRUCT), STRICT_JSON)
+
+    def typed(order: Column) -> Column:
+        times = {n for n in ORDER_JSON_FIELDS if isinstance(ORDER_FIELD_TYPES[n][1], T.TimestampType)}
+        fields = [(order_time(order[n]) if n in times else order[n]).alias(n) for n in ORDER_JSON_FIELDS]
+        return F.when(order.isNotNull(), F.struct(*fields))
 
+    return F.get(F.transform(items, typed), F.lit(0))
 
-def raw_value(raw: Column, name: str) -> Column:
-    return F.try_element_at(raw, F.lit(name))
 
+def field_type(types: Column, name: str) -> Column:
+    return F.try_element_at(types, F.lit(name))
 
-def bad_value(raw: Column, typed: Column) -> Column:
+
+def fitting(types: Column, typed: Column) -> Column:
+    """``typed`` with only those values whose JSON type is the field's: text for text and times, else a number."""
+    fields = []
+    for name in ORDER_JSON_FIELDS:
+        is_text = isinstance(ORDER_FIELD_TYPES[name][1], (T.StringType, T.TimestampType))
+        fields.append(F.when((field_type(types, name) == "STRING") == F.lit(is_text), typed[name]).alias(name))
+    return F.struct(*fields)
+
+
+def bad_value(types: Column, typed: Column) -> Column:
     """True when some present, non-null field did not fit its type."""
-    checks = [raw_value(raw, name).isNotNull() & typed[name].isNull() for name in ORDER_JSON_FIELDS]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
+    out = F.lit(False)
+    for name in ORDER_JSON_FIELDS:
+        out = out | (field_type(types, name).isNotNull() & typed[name].isNull())
     return F.coalesce(out, F.lit(False))
 
 
-def reject_reason(raw: Column, typed: Column) -> Column:
+def reject_reason(types: Column, typed: Column) -> Column:
     """The first reason a record cannot become a fact row, or null if it can."""
     return (
-        F.when(raw.isNull(), F.lit(NOT_JSON))
-        .when(raw_value(raw, "OrderID").isNull(), F.lit(NO_ORDER_ID))
-        .when(bad_value(raw, typed), F.lit(BAD_VALUE))
+        F.when(types.isNull(), F.lit(NOT_JSON))
+        .when(field_type(types, "OrderID").isNull(), F.lit(NO_ORDER_ID))
+        .when(bad_value(types, typed), F.lit(BAD_VALUE))
         .when(F.char_length(typed["OrderStatus"]) > STATUS_MAX_LENGTH, F.lit(TOO_LONG))
     )
 

@@ -19,11 +19,11 @@ POSITION = ["shard_id", "sequence_number", "arrival_ts"]
 
 
 def parse_log(log: DataFrame) -> DataFrame:
-    """Each log row with its payload text, raw fields, typed order and reject reason.
+    """Each log row with its payload text, field types, typed order and reject reason.
 
     Columns: shard_id, sequence_number, arrival_ts, partition_key, payload,
-    raw (map of top-level names, null unless one JSON object), typed (struct of
-    the ten order fields), reason (null when the record is accepted).
+    types (JSON type per top-level name, null unless one JSON object), typed
+    (struct of the ten order fields), reason (null when the record is accepted).
     """
     decoded = log.select(
         *POSITION,
@@ -41,13 +41,17 @@ def parse_log(log: DataFrame) -> DataFrame:
             F.array(
                 F.struct(
                     F.col("payload").alias("payload"),
-                    J.raw_fields(F.col("payload")).alias("raw"),
+                    J.field_types(F.col("payload")).alias("types"),
                     J.typed_order(F.col("payload")).alias("typed"),
                 )
             )
         ),
     )
-    return parsed.withColumn("reason", J.reject_reason(F.col("raw"), F.col("typed")))
+    one_object = F.col("types").isNotNull() & F.col("typed").isNotNull()
+    checked = parsed.withColumn("types", F.when(one_object, F.col("types"))).withColumn(
+        "typed", J.fitting(F.col("types"), F.col("typed"))
+    )
+    return checked.withColumn("reason", J.reject_reason(F.col("types"), F.col("typed")))
 
 
 def accepted_records(log: DataFrame, distinct: bool = True) -> DataFrame:
@@ -87,7 +91,7 @@ def parse_report(log: DataFrame) -> DataFrame:
     present non-null field was turned to null because it did not fit its type.
     """
     parsed = parse_log(log)
-    malformed = F.col("raw").isNull() | J.bad_value(F.col("raw"), F.col("typed"))
+    malformed = F.col("types").isNull() | J.bad_value(F.col("types"), F.col("typed"))
     return (
         parsed.select(*RECORD_KEY, *J.order_columns(F.col("typed")), malformed.alias("malformed"))
         .distinct()
