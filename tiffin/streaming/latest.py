@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.sinks.files import write_batch
-from tiffin.sinks.upsert import read_if_exists
+from tiffin.streaming.once import first_deliveries
 
 START_SCHEMA = "start_position timestamp"
 
@@ -43,13 +43,10 @@ def saved_start(spark: SparkSession, checkpoint: str, start: datetime | str | No
     return spark.read.schema(START_SCHEMA).json(path).first()["start_position"]
 
 
-def records_after(log: DataFrame, start: datetime, copy_horizon: str = "1 day") -> DataFrame:
-    """Log records that arrived strictly after ``start``, copies delivered once."""
-    return (
-        log.where(F.col("arrival_ts") > F.lit(start).cast("timestamp"))
-        .withWatermark("arrival_ts", copy_horizon)
-        .dropDuplicates(["shard_id", "sequence_number", "arrival_ts"])
-        .select("shard_id", "sequence_number", "partition_key", "arrival_ts", "data")
+def records_after(log: DataFrame, start: datetime) -> DataFrame:
+    """Log records that arrived strictly after ``start``."""
+    return log.where(F.col("arrival_ts") > F.lit(start).cast("timestamp")).select(
+        "shard_id", "sequence_number", "partition_key", "arrival_ts", "data"
     )
 
 
@@ -63,13 +60,14 @@ def start_from_latest(
 ) -> StreamingQuery:
     """Deliver records arriving after the job's first start, each once, per batch."""
     position = saved_start(spark, checkpoint, start)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(first_deliveries(batch, batch_id, out_dir), out_dir, batch_id)
+
     return (
         records_after(log, position)
-        .writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id))
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
         .start()
     )
-
-
-__all__ = ["read_if_exists", "records_after", "saved_start", "start_from_latest"]

@@ -21,8 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.text import status_key
 from tiffin.schema import LOG_ORDER
-from tiffin.sinks.upsert import upsert
+from tiffin.session import stored
+from tiffin.sinks.files import write_batch
+from tiffin.sinks.upsert import read_upserted, upsert
 from tiffin.streaming.ingest import accepted_stream
+from tiffin.streaming.once import first_deliveries
 
 STATUS_COLUMNS = ["order_id", "status", "updated_at", "updates"]
 
@@ -73,16 +76,17 @@ def start_status_updates(
     checkpoint: str,
     trigger: dict[str, Any] | None = None,
     buckets: int | None = None,
-    copy_horizon: str = "1 day",
 ) -> StreamingQuery:
-    """Upsert each batch's latest status per order into the status table."""
-    records = (
-        accepted_stream(source)
-        .withWatermark("arrival_ts", copy_horizon)
-        .dropDuplicates(["shard_id", "sequence_number", "arrival_ts"])
-    )
+    """Upsert each batch's latest status per order into the status table.
+
+    The keys of counted records are kept beside the table, so that a copy in a
+    later batch isn't counted again.
+    """
+    records, counted = accepted_stream(source), table_dir.rstrip("/") + "_records"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = stored(first_deliveries(batch, batch_id, counted), "status-records")
+        write_batch(batch.select(*LOG_ORDER), counted, batch_id)
         n = buckets or int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         upsert(batch_latest(batch, batch_id, n), table_dir, ["order_id"], "bucket", combine)
 
@@ -95,4 +99,4 @@ def start_status_updates(
 
 
 def read_status(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*STATUS_COLUMNS)
+    return read_upserted(spark, table_dir).select(*STATUS_COLUMNS)
