@@ -49,3 +49,11 @@ def test_repeats_match_brute_force(spark, monkeypatch, crowd, piece):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in suffix_dedup.remove_repeats(docs, 100).collect()}
     assert [got[i] for i in range(len(texts))] == plain(texts, 100)
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_anchor_shared_by_texts_without_a_repeat(spark):
+    shared = "".join(random.Random(1).choice("abcdefgh") for _ in range(95))
+    texts = ["k" + "0123456789" + shared + "A" * 9, "m" + "9876543210" + shared + "B" * 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in suffix_dedup.remove_repeats(docs, 100).collect()}
+    assert [got[i] for i in range(2)] == plain(texts, 100) and got[0][1] == 0

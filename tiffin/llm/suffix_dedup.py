@@ -147,7 +147,7 @@ def compare_spans(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         again[order[1:][same]] = again[order[:-1][same]] = True
         hit = np.flatnonzero(again)  # by row and offset
         rows, first = np.unique(row[hit], return_index=True)
-        last = np.concatenate((first[1:], [len(hit)])) - 1
+        last = np.concatenate((first[1:], np.full(min(1, len(hit)), len(hit)))) - 1
         columns = anchor[rows], span[rows], offset[hit[first]], offset[hit[last]]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "span", "low", "high"])
 
