@@ -34,8 +34,9 @@ from tiffin.session import stored
 ANCHOR = 32
 #: Texts are cut into pieces of so many windows, which bounds memory and leaves 24 bits for a position.
 PIECE = 1 << 22
-#: Anchors with more different spans than this have their windows counted one by one across the cluster.
-CROWD = 1000
+#: Spans of one anchor that a task compares at once: about 3 MB of text and 150 MB of hashes.  Anchors with
+#: more different spans have their windows counted one by one across the cluster, however many there are.
+CROWD = 10_000
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 POSITION = np.uint64((1 << 24) - 1)
 
