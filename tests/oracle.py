@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["order_log", "fact_orders", "dim_customers", "dim_restaurants", "dim_riders"]
+TABLES = ["order_log", "fact_orders", "dim_customers", "dim_restaurants", "dim_riders", "order_items", "order_routes"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

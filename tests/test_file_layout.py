@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from collections import Counter
 from decimal import Decimal
@@ -42,3 +43,20 @@ def test_compaction_packs_a_small_table_into_one_file(spark, scratch, data_dir):
     files = out.inputFiles()
     assert len(files) == 1
     assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in spark.read.parquet(source).collect())
+
+
+def test_compaction_packs_many_small_files_into_one(spark, scratch):
+    source, target = os.path.join(scratch, "source"), os.path.join(scratch, "target")
+    spark.range(2000).repartition(200).write.parquet(source)
+    assert M.compact(spark, source, target).count() == 2000
+    assert len(glob.glob(os.path.join(target, "v-*", "*.parquet"))) == 1
+
+
+def test_backfill_again_appends_nothing(spark, scratch):
+    day = dt.datetime(2026, 11, 24)
+    orders = spark.createDataFrame(fact_rows(day, range(5), "Delivered"), FACT_ORDERS.struct())
+    accepted = orders.selectExpr("*", "0 as shard_id", "order_id as sequence_number", "order_date as arrival_ts")
+    fact, segments = orders.where("order_id < 2"), os.path.join(scratch, "segments")
+    for _ in range(2):
+        rows = M.append_backfill(spark, fact, accepted, segments, day, day + dt.timedelta(days=1))
+        assert sorted(r.order_id for r in rows.collect()) == [2, 3, 4]

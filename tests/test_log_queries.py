@@ -8,8 +8,10 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.log_model import FACT_COLUMNS, LogModel, fact_tuple, naive_utc, parse_fields, status_key
+from tiffin.operators.log_reports import replay_page, replay_pages
 from tiffin.plans import log_queries
 
 SCALES = ["sf0.001", "odd"]
@@ -266,3 +268,19 @@ def test_status_transition_matrix(spark, scale):
 
     by_minute = log_reports.status_transitions(accepted_records(tables.order_log(spark, path)), "minute")
     assert rows(by_minute) == expected(want)
+
+
+def test_pages_follow_one_another(spark, data_dir):
+    log = spark.read.parquet(os.path.join(data_dir, "sf0.001", "order_log.parquet"))
+    start, cursors, seen = "2026-11-30 00:00:00", {}, []
+    while page := replay_page(log, start, 20, cursors).collect():
+        seen += [(r.shard_id, r.sequence_number) for r in page]
+        cursors |= {r.shard_id: r.next_cursor for r in page}
+    want = log.where(F.col("arrival_ts") >= start).select("shard_id", "sequence_number").distinct().collect()
+    assert sorted(seen) == sorted(tuple(r) for r in want)
+    pages = replay_pages(log, start, 20).collect()
+    assert sorted((r.shard_id, r.sequence_number) for r in pages) == sorted(seen)
+    shard = pages[0].shard_id
+    cursor = next(r.next_cursor for r in pages if r.shard_id == shard and r.page == 1)
+    rest = replay_pages(log, start, 20, {shard: cursor}).where(F.col("shard_id") == shard).count()
+    assert rest == sum(r.shard_id == shard and r.page > 1 for r in pages)

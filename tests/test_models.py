@@ -8,8 +8,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import duckdb_rows
+from tiffin.operators import models as M
+from tiffin.operators.menu import restaurant_recommendations
 from tiffin.plans import dashboard
 
 SPLIT = "TIMESTAMP '2026-11-01 00:00:00'"
@@ -92,3 +95,27 @@ def test_forecast_covers_the_next_week(spark, tables_dir):
     days = {r.day for r in out}
     assert days == {last + dt.timedelta(days=i) for i in range(1, 8)}
     assert all(r.forecast_orders >= 0 for r in out)
+
+
+def test_forecast_counts_restaurants_of_unknown_cuisine(spark):
+    # Made-up orders: three a day for four weeks at a restaurant without a cuisine.
+    fact = spark.range(28 * 3).selectExpr(
+        "id as order_id", "7L as restaurant_id", "timestamp'2026-10-01 12:00:00' + make_dt_interval(cast(id div 3 as int)) as order_date"
+    )
+    restaurants = spark.createDataFrame([(7, None)], "restaurant_id long, cuisine_type string")
+    got = M.daily_order_forecast(fact, restaurants).collect()
+    assert [(r.cuisine, r.forecast_orders) for r in got] == [(None, 3.0)] * 7
+
+
+def test_recommendations_are_new_to_the_customer(spark):
+    # Made-up orders: restaurant r gets 20 - r orders; customer 1 knows the two most popular ones.
+    orders = [(100 + i, r) for r in range(20) for i in range(20 - r)] + [(1, 0), (1, 1)]
+    rows = [(i, c, r, "2026-10-01") for i, (c, r) in enumerate(orders)]
+    fact = spark.createDataFrame(rows, "order_id long, customer_id long, restaurant_id long, order_date string")
+    got = restaurant_recommendations(fact.withColumn("order_date", F.to_timestamp("order_date")), "2026-11-01").collect()
+    assert [r.restaurant_id for r in sorted((r for r in got if r.customer_id == 1), key=lambda r: r.rank)] == list(range(2, 12))
+    tried = {}
+    for c, r in orders:
+        tried.setdefault(c, set()).add(r)
+    assert all(r.restaurant_id not in tried[r.customer_id] for r in got)
+    assert all(sum(r.customer_id == c for r in got) == min(10, 20 - len(t)) for c, t in tried.items())

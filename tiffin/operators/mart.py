@@ -8,20 +8,23 @@ rewrites go through ``commit_version`` so readers never see a partial table.
 
 from __future__ import annotations
 
-import math
 import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiffin.operators.dedup import keep_first, keep_last
 from tiffin.operators.quality import CONFORM
 from tiffin.schema import DIMENSIONS, FACT_ORDERS, LOG_ORDER, MART_TABLES
 from tiffin.session import join_path
 from tiffin.sinks.files import commit_version, read_current
+from tiffin.sinks.upsert import read_if_exists
 
 DEFAULT_NAMESPACE = "food_delivery_mart"
+#: Fact table property with the checkpoint location of the stream that fills it.
+CHECKPOINT_PROPERTY = "stream.checkpointLocation"
 
 
 # --- dimension loads -------------------------------------------------------
@@ -64,7 +67,7 @@ def refresh_mart(
     checkpoint = join_path(location, "_checkpoints", f"fact_orders-{uuid.uuid4().hex}")
     spark.sql(
         f"CREATE TABLE {namespace}.{FACT_ORDERS.name} ({FACT_ORDERS.ddl_columns()}) USING parquet "
-        f"TBLPROPERTIES ('stream.checkpointLocation' = '{checkpoint}')"
+        f"TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')"
     )
     for table in DIMENSIONS:
         accepted, rejected = CONFORM[table.name](extracts[table.name])
@@ -97,7 +100,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read comma-separated text by position; quoted line breaks allowed; fail on bad lines."""
     return (
         spark.read.options(**CSV_OPTIONS)
@@ -111,18 +114,6 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # --- file layout -----------------------------------------------------------
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes of the Parquet files under ``path`` (file metadata only, no content read)."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("length")
-    )
-    return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
-
-
 def compact(spark: SparkSession, source: str, table_dir: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Rewrite a Parquet table into files of about ``target_bytes``, atomically.
 
@@ -130,9 +121,15 @@ def compact(spark: SparkSession, source: str, table_dir: str, target_bytes: int
     and each split becomes one output file.  The new files are committed as a
     new version; readers switch only once all of them exist.
     """
-    saved = {k: spark.conf.get(k, None) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum")}
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes))
-    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    # No cost per opened file: else many small files fill a split before their bytes do.
+    packing = {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    saved = {k: spark.conf.get(k, None) for k in packing}
+    for k, v in packing.items():
+        spark.conf.set(k, v)
     try:
         commit_version(spark, table_dir, spark.read.parquet(source))
     finally:
@@ -190,5 +187,17 @@ def backfill_rows(
     return first.join(existing_fact.select("order_id"), "order_id", "left_anti")
 
 
-def files_needed(total: int, target_bytes: int) -> int:
-    return max(1, math.ceil(total / target_bytes))
+def append_backfill(
+    spark: SparkSession, fact: DataFrame, accepted: DataFrame, segments_dir: str, start: datetime | str, end: datetime | str
+) -> DataFrame:
+    """Append an arrival range's new orders to the fact table's segments; returns all segments.
+
+    Orders that the fact table or an earlier segment holds are left out, so
+    running a range again appends nothing.  A write that breaks is
+    cleared by Spark's commit protocol before readers see it.
+    """
+    held, earlier = fact.select("order_id"), read_if_exists(spark, segments_dir)
+    if earlier is not None:
+        held = held.unionByName(earlier.select("order_id"))
+    backfill_rows(accepted, held, start, end).write.mode("append").parquet(segments_dir)
+    return spark.read.parquet(segments_dir)

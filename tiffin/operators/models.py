@@ -50,13 +50,13 @@ def rfm_segments(
     as_of: datetime | str,
     k: int = 4,
     seed: int = 17,
-    max_rounds: int = 200,
     rows_per_partition: int = 1_000_000,
 ) -> DataFrame:
     """Customers in k segments by standardised recency, frequency and spend.
 
-    k-means (k-means|| start) followed by Lloyd rounds until the assignment is
-    a fixpoint: every customer is nearest to the mean of its own segment.
+    k-means (k-means|| start) followed by Lloyd rounds until the assignment has
+    settled: no customer changes segment, each being nearest to the mean of
+    its own.
     The standardised features (one narrow row per customer) are cached in
     partitions of about ``rows_per_partition`` customers, since every k-means
     iteration and every Lloyd round scans them.
@@ -78,28 +78,29 @@ def rfm_segments(
     # k-means gives the start; the Lloyd rounds below refine it to an exact fixpoint.
     model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = scaled.withColumn("segment", _nearest(zcols, centres))
         means = assigned.groupBy("segment").agg(*[F.avg(f"z_{c}").alias(c) for c in RFM]).collect()
         new = [list(c) for c in centres]
         for row in means:
             new[row["segment"]] = [float(row[c]) for c in RFM]
-        if new == centres:
+        # Sums of doubles differ in the last bit from run to run, so assignments are compared, not centres.
+        if scaled.where(_nearest(zcols, centres) != _nearest(zcols, new)).isEmpty():
             break
         centres = new
-    assigned = scaled.withColumn("segment", _nearest(zcols, centres))
     return assigned.select("customer_id", "recency_days", "frequency", "monetary", F.col("segment").cast("int"))
 
 
 def delivery_time_model(
-    fact: DataFrame, restaurants: DataFrame, cutoff: datetime | str, min_rows: int = 200
+    fact: DataFrame, restaurants: DataFrame, cutoff: datetime | str, prior_weight: float = 200.0
 ) -> DataFrame:
     """Predict delivery minutes of orders from ``cutoff`` on, learned from earlier ones.
 
-    The model is the median delivery time of earlier delivered orders of the
-    same restaurant (when it has at least ``min_rows`` of them) and otherwise
-    of the same cuisine, then of all orders.  Medians minimise absolute error
-    and ignore the rare extreme recorded times that pull a mean away.
+    The median delivery time of the restaurant's earlier delivered orders is
+    blended with that of its cuisine, and this with that of all orders, each
+    median counting by its number of orders against ``prior_weight`` of the
+    wider one.  Medians minimise absolute error and ignore the rare extreme
+    recorded times that pull a mean away.
     """
     rows = distinct_orders(fact).where(
         is_delivered() & F.col("delivery_time").isNotNull() & F.col("order_date").isNotNull()
@@ -109,16 +110,17 @@ def delivery_time_model(
     train = rows.where(F.col("order_date") < cut)
     test = rows.where(F.col("order_date") >= cut)
     med = {"median": 0.5}
-    by_restaurant = exact_percentiles(train, ["restaurant_id"], "delivery_time", med).where(F.col("n") >= min_rows)
-    by_cuisine = exact_percentiles(train, ["cuisine"], "delivery_time", med).where(F.col("n") >= min_rows)
+    by_restaurant = exact_percentiles(train, ["restaurant_id"], "delivery_time", med)
+    by_cuisine = exact_percentiles(train, ["cuisine"], "delivery_time", med)
     overall = exact_percentiles(train.withColumn("_all", F.lit(1)), ["_all"], "delivery_time", med)
-    scored = (
-        test.join(by_restaurant.select("restaurant_id", F.col("median").alias("_r")), "restaurant_id", "left")
-        .join(by_cuisine.select("cuisine", F.col("median").alias("_c")), "cuisine", "left")
-        .withColumn("_all", F.lit(1))
-        .join(overall.select("_all", F.col("median").alias("_g")), "_all", "left")
-    )
-    pred = F.coalesce("_r", "_c", "_g")
+    scored = test.join(
+        by_restaurant.select("restaurant_id", F.col("median").alias("_r"), F.col("n").alias("_rn")), "restaurant_id", "left"
+    ).join(by_cuisine.select("cuisine", F.col("median").alias("_c"), F.col("n").alias("_cn")), "cuisine", "left")
+
+    def blend(median: str, n: str, wider: Column) -> Column:
+        return F.coalesce((F.col(median) * F.col(n) + wider * prior_weight) / (F.col(n) + prior_weight), wider)
+
+    pred = blend("_r", "_rn", blend("_c", "_cn", overall.select("median").scalar()))
     return scored.select("order_id", "order_date", F.least(F.greatest(pred, F.lit(0.0)), F.lit(1440.0)).alias("predicted_minutes"))
 
 
@@ -136,15 +138,11 @@ def cancellation_model(
     label = F.when(is_cancelled(), 1.0).otherwise(0.0)
     train = rows.where(F.col("order_date") < cut).select("restaurant_id", label.alias("y"))
     test = rows.where(F.col("order_date") >= cut)
-    overall = train.agg(F.avg("y").alias("p0"), F.lit(1).alias("_all"))
+    overall = train.agg(F.avg("y").alias("p0")).scalar()
     per_restaurant = train.groupBy("restaurant_id").agg(F.sum("y").alias("_c"), F.count(F.lit(1)).alias("_n"))
-    scored = (
-        test.join(per_restaurant, "restaurant_id", "left")
-        .withColumn("_all", F.lit(1))
-        .join(overall, "_all", "left")
-    )
+    scored = test.join(per_restaurant, "restaurant_id", "left")
     w = F.lit(prior_weight)
-    p = (F.coalesce("_c", F.lit(0.0)) + w * F.col("p0")) / (F.coalesce("_n", F.lit(0)) + w)
+    p = (F.coalesce("_c", F.lit(0.0)) + w * overall) / (F.coalesce("_n", F.lit(0)) + w)
     return scored.select("order_id", "order_date", p.cast("double").alias("p_cancel"))
 
 
@@ -162,12 +160,8 @@ def daily_order_forecast(fact: DataFrame, restaurants: DataFrame, horizon_days:
         .groupBy("day", "cuisine")
         .agg(F.sum("n").alias("orders"))
     )
-    last_day = daily.agg(F.max("day").alias("last_day"), F.lit(1).alias("_all"))
-    recent = (
-        daily.withColumn("_all", F.lit(1))
-        .join(last_day, "_all")
-        .where(F.col("day") > F.date_sub("last_day", 7 * weeks))
-    )
+    last_day = daily.agg(F.max("day")).scalar()
+    recent = daily.withColumn("last_day", last_day).where(F.col("day") > F.date_sub("last_day", 7 * weeks))
     per_weekday = recent.groupBy("cuisine", F.weekday("day").alias("_wd"), "last_day").agg(
         (F.sum("orders") / F.lit(weeks)).alias("forecast_orders")
     )
@@ -175,9 +169,11 @@ def daily_order_forecast(fact: DataFrame, restaurants: DataFrame, horizon_days:
     future = cuisines.select(
         "cuisine", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias("day")
     )
+    known = per_weekday.select(F.col("cuisine").alias("_cuisine"), "_wd", "forecast_orders")
+    # Restaurants without a known cuisine are a group like any other.
+    same = F.col("cuisine").eqNullSafe(F.col("_cuisine")) & (F.weekday("day") == F.col("_wd"))
     return (
-        future.withColumn("_wd", F.weekday("day"))
-        .join(per_weekday.drop("last_day"), ["cuisine", "_wd"], "left")
+        future.join(known, same, "left")
         .select("cuisine", "day", F.coalesce("forecast_orders", F.lit(0.0)).cast("double").alias("forecast_orders"))
     )
 

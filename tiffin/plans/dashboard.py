@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import analytics as A
 from tiffin.operators import approx as X
+from tiffin.operators import menu as N
 from tiffin.operators import models as M
 from tiffin.sources import tables
 
@@ -187,3 +188,33 @@ def late_delivery_rate_by_restaurant(spark: SparkSession, tables_dir: str) -> Da
 def rider_hourly_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries and delivered minutes per rider and UTC hour."""
     return A.rider_hourly_utilisation(_fact(spark, tables_dir))
+
+
+def popular_menu_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Menu items ranked by the orders that name them."""
+    return N.popular_menu_items(tables.order_items(spark, tables_dir), _fact(spark, tables_dir))
+
+
+def items_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of menu items in the same orders, and their lift over chance."""
+    return N.items_ordered_together(tables.order_items(spark, tables_dir))
+
+
+def delivery_time_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes per kilometre and fixed minutes of deliveries, per pickup zone."""
+    return N.delivery_time_by_distance(_fact(spark, tables_dir), tables.order_routes(spark, tables_dir))
+
+
+def peak_concurrent_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most deliveries under way at once, per day."""
+    return N.peak_concurrent_deliveries(_fact(spark, tables_dir))
+
+
+def customer_churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers silent for over three times their median gap between orders."""
+    return N.churn_flags(_fact(spark, tables_dir), RFM_AS_OF)
+
+
+def restaurant_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten restaurants per customer that they have not ordered from yet."""
+    return N.restaurant_recommendations(_fact(spark, tables_dir), MODEL_CUTOFF)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import log_reports as L
 from tiffin.operators import records as R
+from tiffin.session import join_path, run_dir
+from tiffin.sinks.files import write_batch
 from tiffin.sources import tables
 
 REPLAY_START = "2026-11-28 12:00:00"
@@ -32,8 +34,10 @@ def conform_fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corrupt_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot become fact rows, with their text and first reason."""
-    return R.rejected_records(tables.order_log(spark, tables_dir))
+    """Records that cannot become fact rows, written to a quarantine table and read back."""
+    path = join_path(run_dir(spark, "quarantine"), "order_quarantine")
+    write_batch(R.rejected_records(tables.order_log(spark, tables_dir)), path, 0)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def dedup_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +61,11 @@ def replay_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.replay_page(tables.order_log(spark, tables_dir), PAGE_START, 100)
 
 
+def replay_all_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page of 100 records per shard from a point in arrival time to the end of the log."""
+    return L.replay_pages(tables.order_log(spark, tables_dir), PAGE_START, 100)
+
+
 def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads the producer sent more than once."""
     return L.producer_retries(tables.order_log(spark, tables_dir))

@@ -155,10 +155,7 @@ def backfill_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders of an arrival range that the fact does not hold, appended as a new segment."""
     segments = join_path(run_dir(spark, "backfill"), "fact_orders_backfill")
     accepted = R.accepted_records(tables.order_log(spark, tables_dir), distinct=False)
-    rows = M.backfill_rows(accepted, tables.fact_orders(spark, tables_dir), BACKFILL_START, BACKFILL_END)
-    segment = join_path(segments, f"segment={uuid.uuid4().hex[:12]}")
-    rows.write.parquet(segment)
-    return spark.read.parquet(segment)
+    return M.append_backfill(spark, tables.fact_orders(spark, tables_dir), accepted, segments, BACKFILL_START, BACKFILL_END)
 
 
 def jdbc_append_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ FACT_ORDERS = "fact_orders"
 DIM_CUSTOMERS = "dim_customers"
 DIM_RESTAURANTS = "dim_restaurants"
 DIM_RIDERS = "dim_riders"
+ORDER_ITEMS = "order_items"
+ORDER_ROUTES = "order_routes"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -45,3 +47,11 @@ def dim_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DIM_RIDERS)
+
+
+def order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, ORDER_ITEMS)
+
+
+def order_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, ORDER_ROUTES)
