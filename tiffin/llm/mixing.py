@@ -24,6 +24,8 @@ from tiffin.session import stored
 DOMAINS = ["good", "poor", "toxic"]
 #: Rates this close to a whole number are rounded to it, so that chance decides only on unclear documents.
 CERTAIN = 0.1
+#: How often a step that brings the totals no closer is halved before the rates count as settled.
+HALVINGS = 4
 
 
 def label_domain() -> Column:
@@ -106,7 +108,8 @@ def mix_to_targets(posteriors: DataFrame, targets: dict[str, float], tolerance:
     """
     wanted = np.array([float(targets.get(name, 0.0)) for name in DOMAINS])
     steps: list[np.ndarray] = []
-    miss, pairs = np.inf, [(i, j) for i in range(len(DOMAINS)) for j in range(len(DOMAINS))]
+    miss, halved = np.inf, 0
+    pairs = [(i, j) for i in range(len(DOMAINS)) for j in range(len(DOMAINS))]
     posterior = F.col("posterior")
     while True:
         rate = _rate(steps)
@@ -117,13 +120,15 @@ def mix_to_targets(posteriors: DataFrame, targets: dict[str, float], tolerance:
         ).first()
         sums = np.array([x or 0.0 for x in row], float)
         gap = sums[: len(DOMAINS)] - wanted
-        now = float(np.abs(gap).max()) / max(1.0, wanted.sum())
-        if now >= 0.9 * miss:
-            steps.pop()  # the last step brought next to nothing
+        if np.abs(gap).max() < tolerance * wanted.sum():
             break
-        if now < tolerance:
-            break
-        miss = now
+        if gap @ gap > (1 - tolerance) * miss:  # no closer: a shorter step, or none
+            if halved == HALVINGS:
+                steps.pop()
+                break
+            steps[-1], halved = steps[-1] / 2, halved + 1
+            continue
+        miss, halved = gap @ gap, 0
         steps.append(np.linalg.pinv(sums[len(DOMAINS) :].reshape(len(DOMAINS), -1), rcond=1e-9) @ gap)
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     whole = F.round("rate")
