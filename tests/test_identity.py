@@ -76,6 +76,6 @@ def test_pairs_and_clusters(spark):
     match, clusters = expected(rows)
     got = Counter(tuple(r) for r in I.duplicate_contacts(df).collect())
     assert got == match
-    sliced = Counter(tuple(r) for r in I.duplicate_contacts(df, slice_rows=7, max_slices=5).collect())
+    sliced = Counter(tuple(r) for r in I.duplicate_contacts(df, slice_rows=7).collect())
     assert sliced == match
     assert Counter(tuple(r) for r in I.identity_clusters(df).collect()) == clusters

@@ -30,23 +30,23 @@ def contact_keys(customers: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_contacts(customers: DataFrame, slice_rows: int = 1000, max_slices: int = 128) -> DataFrame:
+def duplicate_contacts(customers: DataFrame, slice_rows: int = 1000) -> DataFrame:
     """Pairs of customers sharing an email or phone key, with what they share.
 
     The answer is a list of pairs, so its size is the sum over keys of the
     squared number of customers sharing the key; it is only formed for keys
     held by at least two customers.  A key held by many customers would put
     all of its pairs into one task, so each key's members are cut into
-    slices (about ``slice_rows`` members each, at most ``max_slices``) and
+    slices (about ``slice_rows`` members each) and
     every pair of slices is joined in its own task: a key of n members is
-    spread over up to ``max_slices``² tasks instead of one.
+    spread over (n / slice_rows)² tasks instead of one.
     """
     keys = contact_keys(customers)
     shared = (
         keys.groupBy("kind", "key")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 2)
-        .select("kind", "key", F.least(F.ceil(F.col("_n") / slice_rows), F.lit(max_slices)).cast("int").alias("_slices"))
+        .select("kind", "key", F.ceil(F.col("_n") / slice_rows).cast("int").alias("_slices"))
     )
     members = keys.join(shared, ["kind", "key"]).withColumn(
         "_slice", F.pmod(F.xxhash64("customer_id"), F.col("_slices")).cast("int")

@@ -48,7 +48,3 @@ def with_cuisine(per_restaurant: DataFrame, restaurants: DataFrame) -> DataFrame
 def with_vehicle(per_rider: DataFrame, riders: DataFrame) -> DataFrame:
     """Add ``vehicle_type`` to rows keyed by rider_id (null when the id has no row)."""
     return per_rider.join(rider_vehicles(riders), "rider_id", "left")
-
-
-def utc_day(c: str = "order_date"):
-    return F.to_date(F.col(c))

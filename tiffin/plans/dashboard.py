@@ -36,8 +36,8 @@ def popular_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def popular_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten most-ordered restaurants, as items (the order data carries no menu items)."""
-    return A.popular_items(_fact(spark, tables_dir), "restaurant_id", 10)
+    """Each customer's three favourite restaurants, by orders not cancelled."""
+    return A.popular_items(_fact(spark, tables_dir), "restaurant_id", 3, within=["customer_id"])
 
 
 def popular_cuisines(spark: SparkSession, tables_dir: str) -> DataFrame:
