@@ -12,7 +12,6 @@ the much smaller result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiffin.functions.text import norm_key
 
