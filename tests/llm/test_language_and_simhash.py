@@ -21,6 +21,14 @@ def test_held_out_languages(spark, data_dir):
     assert 0 <= scores <= 1
 
 
+def test_rare_language_is_learned(spark):
+    rows = [(i, f"the cat sat on mat {i}", "en") for i in range(5000)] + [(-1, "ĉiuj homoj estas denaske liberaj", "eo")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert learn_languages(docs, docs_per_language=50).languages == ["en", "eo"]
+    copies = docs.where("lang = 'en'").withColumn("text", F.lit("one text in many copies"))
+    assert learn_languages(copies, docs_per_language=50).languages == ["en"]
+
+
 def test_texts_without_letters_and_odd_rows(spark):
     texts = [None, "", "12 + 3!", "the", "a", "THE cat", "é" * 200_000, "漢字"]
     docs = spark.createDataFrame([(t, i, "zz", 0.5) for i, t in enumerate(texts)], "text string, doc_id long, lang_pred string, score double")

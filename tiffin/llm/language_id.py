@@ -86,11 +86,12 @@ def learn_languages(
     labelled: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    sample_docs: int = 20_000,
+    id_col: str = "doc_id",
+    docs_per_language: int = 10_000,
     grams_per_language: int = 20_000,
     least_share: float = 0.25,
 ) -> LanguageFilter:
-    """Fit the filter on a sample of about ``sample_docs`` labelled documents, whole texts.
+    """Fit the filter on labelled documents, whole texts: about ``docs_per_language`` of each language, or all it has.
 
     A language uses a trigram when its relative frequency there is at least
     ``least_share`` of that in the language that uses it most; each keeps its
@@ -98,9 +99,12 @@ def learn_languages(
     without text or language are left out.  Languages are ordered by how much
     text they have, so the more common one wins a tie.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    share = min(1.0, sample_docs / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    named = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = named.where("text is not null and lang is not null")
+    share = F.lit(docs_per_language) / F.count("*")
+    # The id counts too, so that copies of one text aren't taken all or none.
+    place = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    sample = rows.join(F.broadcast(rows.groupBy("lang").agg(share.alias("share"))), "lang").where(place < F.col("share")).select("text", "lang")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

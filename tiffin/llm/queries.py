@@ -62,7 +62,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every text, learned from the labelled documents that aren't held out."""
     docs = read_table(spark, tables_dir, "documents")
-    found = identify_languages(docs, learn_languages(docs.where(~held_out()).select("text", "lang")))
+    found = identify_languages(docs, learn_languages(docs.where(~held_out()).select("doc_id", "text", "lang")))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
