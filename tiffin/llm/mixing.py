@@ -22,8 +22,6 @@ from tiffin.session import stored
 
 #: What the labels tell apart: well written, badly written, and toxic text of either kind.
 DOMAINS = ["good", "poor", "toxic"]
-#: Rates this close to a whole number are rounded to it, so that chance decides only on unclear documents.
-CERTAIN = 0.1
 #: How often a step that brings the totals no closer is halved before the rates count as settled.
 HALVINGS = 4
 
@@ -103,7 +101,8 @@ def mix_to_targets(posteriors: DataFrame, targets: dict[str, float], tolerance:
     still taken, and go on until the totals miss the targets by less than
     ``tolerance`` of all tokens or come no closer: targets that no nonnegative
     rates can meet are met as nearly as possible.  ``copies`` rounds the rate
-    up or down by a hash of the id, so a rerun takes the same documents.
+    up or down by a hash of the id, so their totals meet the targets too and a
+    rerun takes the same documents.
     An empty table gives an empty result.
     """
     wanted = np.array([float(targets.get(name, 0.0)) for name in DOMAINS])
@@ -131,8 +130,7 @@ def mix_to_targets(posteriors: DataFrame, targets: dict[str, float], tolerance:
         miss, halved = gap @ gap, 0
         steps.append(np.linalg.pinv(sums[len(DOMAINS) :].reshape(len(DOMAINS), -1), rcond=1e-9) @ gap)
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    whole = F.round("rate")
-    copies = F.when(F.abs(F.col("rate") - whole) <= CERTAIN, whole).otherwise(F.floor(F.col("rate") + chance))
+    copies = F.floor(F.col("rate") + chance)
     return posteriors.withColumn("rate", _rate(steps)).withColumn("copies", copies.cast("int"))
 
 
