@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.decontaminate import find_benchmark_items
 from tiffin.llm.exact_dedup import exact_groups
+from tiffin.llm.filter_audit import audit_orders, failed_filters, with_labels
 from tiffin.llm.language_id import identify_languages, learn_languages
 from tiffin.llm.line_dedup import drop_repeated_lines
 from tiffin.llm.mixing import DOMAINS, domain_totals, mix_to_targets, stored_posteriors
@@ -114,3 +115,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def audited_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every source and every order of the five cleaning filters, what each step keeps, removes and finds gone already."""
+    failed = failed_filters(read_table(spark, tables_dir, "documents"))
+    return audit_orders(with_labels(failed, read_table(spark, tables_dir, "labels")))
