@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.groups import with_group_totals
 from tiffin.llm.text import ASCII_UPPER, text_or_empty, wide_hash
+from tiffin.session import stored
 
 #: The filters in bit order: too short, repetitive, shouting, holding mark-up signs, a repeated text.
 FILTERS = "ABCDE"
@@ -76,7 +77,8 @@ def failed_filters(docs: DataFrame, part_col: str = "source", id_col: str = "doc
         text.cast("binary").alias("text"),
         F.char_length(text).alias("characters"),
     ).mapInArrow(judged, "doc_id long, part string, h1 long, h2 long, mask int")
-    firsts = with_group_totals(rows, ["h1", "h2"], "doc_id", {"first_id": (F.col("doc_id"), "min")})
+    # Written out, so that texts are read once.
+    firsts = with_group_totals(stored(rows, "judged-documents"), ["h1", "h2"], "doc_id", {"first_id": (F.col("doc_id"), "min")})
     repeated = F.coalesce(F.col("first_id") < F.col("doc_id"), F.lit(False))
     return firsts.select("doc_id", "part", F.when(repeated, F.col("mask") + 16).otherwise(F.col("mask")).alias("mask"))
 

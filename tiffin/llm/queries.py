@@ -17,6 +17,7 @@ from tiffin.llm.filter_audit import audit_orders, failed_filters, with_labels
 from tiffin.llm.language_id import identify_languages, learn_languages
 from tiffin.llm.line_dedup import drop_repeated_lines
 from tiffin.llm.mixing import DOMAINS, domain_totals, mix_to_targets, stored_posteriors
+from tiffin.llm.nearest import nearest_neighbours
 from tiffin.llm.pii import BASE_KINDS, personal_data
 from tiffin.llm.sharding import balanced_shards
 from tiffin.llm.simhash import near_duplicate_groups
@@ -121,3 +122,8 @@ def audited_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every source and every order of the five cleaning filters, what each step keeps, removes and finds gone already."""
     failed = failed_filters(read_table(spark, tables_dir, "documents"))
     return audit_orders(with_labels(failed, read_table(spark, tables_dir, "labels")))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, found in the lists of an index over the whole table."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), lambda vec_id: vec_id % 100 == 0, k=10)
