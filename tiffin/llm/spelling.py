@@ -14,53 +14,51 @@ with a smaller tree over its words.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.text import text_or_empty
 from tiffin.session import stored
 
-#: Letters of a word once A-Z are lower-cased; a run of them is as long as it can be.
-WORD = re.compile("[a-zÀ-ÿ]+")
-#: Distinct words that a task holds before it passes on their counts.
-HELD_WORDS = 1 << 20
+#: Latin-1 text with A-Z lower-cased and a space for all that is no letter.
+ONLY_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
 #: Letter counts are kept for a to z, and for all other letters by code in this many columns.
 OTHER_LETTERS = 6
 DIMENSIONS = 26 + OTHER_LETTERS
+#: The box of all letter counts.
+EVERYWHERE = np.zeros(DIMENSIONS, np.int8), np.full(DIMENSIONS, 2, np.int8)
 #: Words per cell, and words that all trees together are built from.
 CELL_WORDS = 20_000
 SAMPLE_WORDS = 200_000
-#: Pairs that a task compares at a time, times the length of what it compares.
-PAIR_CELLS = 1 << 23
+#: Words at the bottom of a task's tree, and letters or pairs that it compares at a time.
+LEAF_WORDS = 256
+COMPARED = 1 << 22
+
+
+def only_letters(text: str) -> bytes:
+    """A text's words, which are runs of the letters A-Z, a-z and U+00C0 to U+00FF, in Latin-1 with spaces between."""
+    return text.encode("latin-1", "replace").translate(ONLY_LETTERS)
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, n): the words of all texts, A-Z lower-cased, and how often each occurs; a null text has none."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[str] = Counter()
-
-        def handed_on() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
-            held.clear()
-            return out
-
         for batch in batches:
-            for text in batch.column(0):
-                held.update(WORD.findall(text.as_py().lower().decode(errors="replace")))
-                if len(held) > HELD_WORDS:
-                    yield handed_on()
-        yield handed_on()
+            joined = only_letters(b" ".join(batch.column(0).to_pylist()).decode(errors="replace"))
+            # Split and counted byte by byte, for which any encoding will do.
+            counts = pc.ascii_split_whitespace(pa.array([joined], pa.large_binary()).view(pa.large_string())).flatten().value_counts()
+            words = [w.decode("latin-1") for w in counts.field(0).view(pa.large_binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), counts.field(1)], ["word", "n"])
 
-    texts = docs.select(text_or_empty(text_col).cast("binary").alias("text"))  # bytes lower-case A-Z alone
-    return texts.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    texts = docs.select(text_or_empty(text_col).cast("binary").alias("text"))
+    return texts.mapInArrow(counted, "word string, n long").where("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def letters(words: list[str], length: int) -> np.ndarray:
@@ -69,24 +67,27 @@ def letters(words: list[str], length: int) -> np.ndarray:
 
 
 def letter_counts(codes: np.ndarray) -> np.ndarray:
-    """How often each letter occurs in each row."""
+    """How often each letter occurs in each row, 2 standing for more; this never makes a distance longer."""
     columns = np.where((codes >= 97) & (codes < 123), codes - 97, 26 + codes % OTHER_LETTERS)
     flat = np.arange(len(codes))[:, None] * DIMENSIONS + columns
-    return np.bincount(flat.ravel(), minlength=len(codes) * DIMENSIONS).reshape(len(codes), DIMENSIONS)
+    return np.minimum(np.bincount(flat.ravel(), minlength=len(codes) * DIMENSIONS), 2).astype(np.int8).reshape(len(codes), DIMENSIONS)
+
+
+def packed(counts: np.ndarray) -> np.ndarray:
+    """Letter counts in 64 bits each: 0, 1 and 2 as no, one and two bits, so that distances are bit differences."""
+    return np.packbits(np.concatenate((counts > 0, counts > 1), axis=1), axis=1).view(np.uint64).ravel()
 
 
 def distance_to_box(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Manhattan distance of each point to the nearest place in a box."""
-    return (np.maximum(low - points, 0) + np.maximum(points - high, 0)).sum(axis=1)
+    return (np.maximum(low - points, 0) + np.maximum(points - high, 0)).sum(axis=1, dtype=np.int16)
 
 
-def halves(points: np.ndarray) -> tuple[int, float] | None:
+def halves(points: np.ndarray) -> tuple[int, int] | None:
     """The dimension and value that cut points most evenly; None if all are equal."""
-    cuts = np.median(points, axis=0)
-    cuts = np.where(cuts == points.max(axis=0), cuts - 1, cuts)
-    below = (points <= cuts).sum(axis=0)
-    best = int(np.argmin(np.abs(2 * below - len(points)) + len(points) * (points.min(axis=0) == points.max(axis=0))))
-    return (best, float(cuts[best])) if 0 < below[best] < len(points) else None
+    below = np.array([(points <= value).sum(axis=0) for value in (0, 1)])
+    value, column = np.unravel_index(np.abs(2 * below - len(points)).argmin(), below.shape)
+    return (int(column), int(value)) if 0 < below[value, column] < len(points) else None
 
 
 @dataclass
@@ -119,31 +120,29 @@ def cells_of(points: np.ndarray, most: float) -> Cell:
             return Cell(low, high, next(numbers))
         column, value = split
         below, high_below, low_above = points[:, column] <= value, high.copy(), low.copy()
-        high_below[column], low_above[column] = np.floor(value), np.floor(value) + 1
+        high_below[column], low_above[column] = value, value + 1
         return Cell(low, high, parts=(cut(points[below], low, high_below), cut(points[~below], low_above, high)))
 
-    return cut(points, np.zeros(DIMENSIONS), np.full(DIMENSIONS, np.inf))
+    return cut(points, *EVERYWHERE)
 
 
 def candidates(points: np.ndarray, seekers: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (point, seeker) within the Manhattan distance ``radius``, found in a k-d tree over the points."""
+    codes, sought = packed(points), packed(seekers)
     stack = [(np.arange(len(points)), np.arange(len(seekers)))]
     while stack:
         inside, near = stack.pop()
         box = points[inside]
         near = near[distance_to_box(seekers[near], box.min(axis=0), box.max(axis=0)) <= radius]
-        if not len(near):
-            continue
-        split = halves(box) if len(inside) > 32 else None
+        split = halves(box) if len(inside) > LEAF_WORDS and len(near) else None
         if split:
             below = box[:, split[0]] <= split[1]
             stack += [(inside[below], near), (inside[~below], near)]
             continue
-        step = max(1, PAIR_CELLS // (DIMENSIONS * len(inside)))
+        step = max(1, COMPARED // len(inside))
         for start in range(0, len(near), step):
             part = near[start : start + step]
-            apart = np.abs(box[:, None, :] - seekers[part][None, :, :]).sum(axis=2)
-            a, b = np.nonzero(apart <= radius)
+            a, b = np.nonzero(np.bitwise_count(codes[inside][:, None] ^ sought[part][None, :]) <= radius)
             yield inside[a], part[b]
 
 
@@ -167,7 +166,7 @@ def near_words(words: DataFrame) -> DataFrame:
         by_length.setdefault(row["length"], []).append(row["word"])
     most = CELL_WORDS * min(share, 1)
     trees = {n: cells_of(letter_counts(letters(some, n)), most) for n, some in by_length.items() if len(some) > most}
-    whole = Cell(np.zeros(DIMENSIONS), np.full(DIMENSIONS, np.inf))
+    whole = Cell(*EVERYWHERE)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +196,7 @@ def near_words(words: DataFrame) -> DataFrame:
                     continue
                 others = letters(list(words[seekers]), length)
                 for a, b in candidates(points, letter_counts(others), 2 if length == size else 1):
-                    step = max(1, PAIR_CELLS // length)
+                    step = max(1, COMPARED // length)
                     for start in range(0, len(a), step):
                         x, y = a[start : start + step], b[start : start + step]
                         good = one_edit(codes[x], others[y])
