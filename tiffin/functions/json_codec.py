@@ -5,7 +5,7 @@ leading zeros, no NaN, no raw control characters) so that "one JSON object"
 means what a standard JSON reader means by it.  Two parses are made of each
 payload, both inside the JVM:
 
-* one gives the JSON type of every top-level field;
+* one gives the JSON type of every field of the order schema; other fields are skipped;
 * one is typed against the order schema.  It binds names case-sensitively,
   rounds amounts half-up to cents, and turns a value that does not fit its type
   into null.
@@ -47,7 +47,7 @@ ORDER_STRUCT = T.StructType(
         for name in ORDER_JSON_FIELDS
     ]
 )
-FOLLOWED = "value map<string,variant>, end int"
+FOLLOWED = f"value struct<{', '.join(f'{name}: variant' for name in ORDER_JSON_FIELDS)}>, end int"
 
 #: A full date and time of ISO-8601, with or without an offset.
 DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
@@ -66,14 +66,16 @@ def payload_text(data: Column | str = "data") -> Column:
 
 
 def field_types(payload: Column) -> Column:
-    """Top-level names of one JSON object with their JSON types, null for a JSON null; null if not an object."""
+    """The JSON type of each order field of one JSON object, null for an absent one or a JSON null; null if not an object."""
     followed = F.from_json(F.concat(F.lit('{"value":'), payload, F.lit(',"end":1}')), FOLLOWED, STRICT_JSON)
 
-    def types(fields: Column) -> Column:
-        return F.transform_values(fields, lambda _, v: F.when(~F.is_variant_null(v), F.schema_of_variant(v)))
+    def types(parse: Column) -> Column:
+        values = [(name, parse["value"][name]) for name in ORDER_JSON_FIELDS]
+        found = F.struct(*[F.when(~F.is_variant_null(v), F.schema_of_variant(v)).alias(name) for name, v in values])
+        return F.when((parse["end"] == 1) & parse["value"].isNotNull(), found)
 
-    # The lambda reads both fields of one parse.
-    return F.get(F.transform(F.array(followed), lambda x: F.when(x["end"] == 1, types(x["value"]))), F.lit(0))
+    # The lambda reads all fields of one parse.
+    return F.get(F.transform(F.array(followed), types), F.lit(0))
 
 
 def order_time(text: Column) -> Column:
@@ -94,16 +96,12 @@ def typed_order(payload: Column) -> Column:
     return F.get(F.transform(items, typed), F.lit(0))
 
 
-def field_type(types: Column, name: str) -> Column:
-    return F.try_element_at(types, F.lit(name))
-
-
 def fitting(types: Column, typed: Column) -> Column:
     """``typed`` with only those values whose JSON type is the field's: text for text and times, else a number."""
     fields = []
     for name in ORDER_JSON_FIELDS:
         is_text = isinstance(ORDER_FIELD_TYPES[name][1], (T.StringType, T.TimestampType))
-        fields.append(F.when((field_type(types, name) == "STRING") == F.lit(is_text), typed[name]).alias(name))
+        fields.append(F.when((types[name] == "STRING") == F.lit(is_text), typed[name]).alias(name))
     return F.struct(*fields)
 
 
@@ -111,7 +109,7 @@ def bad_value(types: Column, typed: Column) -> Column:
     """True when some present, non-null field did not fit its type."""
     out = F.lit(False)
     for name in ORDER_JSON_FIELDS:
-        out = out | (field_type(types, name).isNotNull() & typed[name].isNull())
+        out = out | (types[name].isNotNull() & typed[name].isNull())
     return F.coalesce(out, F.lit(False))
 
 
@@ -119,7 +117,7 @@ def reject_reason(types: Column, typed: Column) -> Column:
     """The first reason a record cannot become a fact row, or null if it can."""
     return (
         F.when(types.isNull(), F.lit(NOT_JSON))
-        .when(field_type(types, "OrderID").isNull(), F.lit(NO_ORDER_ID))
+        .when(types["OrderID"].isNull(), F.lit(NO_ORDER_ID))
         .when(bad_value(types, typed), F.lit(BAD_VALUE))
         .when(F.char_length(typed["OrderStatus"]) > STATUS_MAX_LENGTH, F.lit(TOO_LONG))
     )

@@ -362,16 +362,17 @@ def delivery_time_outliers(fact: DataFrame, low: int = 20, high: int = 80) -> Da
 
 
 def rating_vs_delivery_time(fact: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Pearson correlation of restaurant rating and mean delivery time."""
+    """Pearson correlation of restaurant rating and mean delivery time; null if either is the same everywhere."""
     rows = distinct_orders(fact).where(is_delivered() & F.col("delivery_time").isNotNull())
     per_restaurant = rows.groupBy("restaurant_id").agg(F.avg("delivery_time").cast("double").alias("mean_minutes"))
     rated = restaurants.select("restaurant_id", parse_rating("restaurant_rating").cast("double").alias("rating")).where(
         F.col("rating").isNotNull()
     )
     joined = per_restaurant.join(rated, "restaurant_id")
+    spread = (F.max("rating") > F.min("rating")) & (F.max("mean_minutes") > F.min("mean_minutes"))
     return joined.agg(
         F.count(F.lit(1)).alias("restaurants"),
-        F.corr("rating", "mean_minutes").alias("correlation"),
+        F.when(spread, F.corr("rating", "mean_minutes")).alias("correlation"),
     )
 
 

@@ -9,7 +9,7 @@ shuffle carries a few fixed-width columns instead of JSON text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions import json_codec as J
@@ -18,40 +18,33 @@ from tiffin.schema import FACT_ORDERS, RECORD_KEY
 POSITION = ["shard_id", "sequence_number", "arrival_ts"]
 
 
+def _computed_once(df: DataFrame, kept: list[str], **columns: Column) -> DataFrame:
+    """``df`` with new columns from a generator of one row.
+
+    Filters can't be pushed below a generator, so Catalyst computes the columns
+    once per row instead of putting their expressions into every later use.
+    """
+    return df.select(*kept, F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def parse_log(log: DataFrame) -> DataFrame:
-    """Each log row with its payload text, field types, typed order and reject reason.
+    """Each log row with its payload text, typed order and reject reason.
 
     Columns: shard_id, sequence_number, arrival_ts, partition_key, payload,
-    types (JSON type per top-level name, null unless one JSON object), typed
-    (struct of the ten order fields), reason (null when the record is accepted).
+    typed (struct of the ten order fields, nulls where a value does not fit),
+    reason (null when the record is accepted), malformed (not one JSON object,
+    or some value does not fit its field).
     """
-    decoded = log.select(
-        *POSITION,
-        "partition_key",
-        J.payload_text(F.col("data")).alias("payload"),
-    )
-    # The two parses are produced by a generator of one row.  Filters on the
-    # reason cannot be pushed below a generator, so Catalyst keeps one
-    # evaluation of each parse per record instead of inlining the parse into
-    # every predicate that reads one of its fields.
-    parsed = decoded.select(
-        *POSITION,
-        "partition_key",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.col("payload").alias("payload"),
-                    J.field_types(F.col("payload")).alias("types"),
-                    J.typed_order(F.col("payload")).alias("typed"),
-                )
-            )
-        ),
-    )
-    one_object = F.col("types").isNotNull() & F.col("typed").isNotNull()
-    checked = parsed.withColumn("types", F.when(one_object, F.col("types"))).withColumn(
-        "typed", J.fitting(F.col("types"), F.col("typed"))
+    kept = [*POSITION, "partition_key"]
+    decoded = log.select(*kept, J.payload_text(F.col("data")).alias("payload"))
+    payload, types, typed = F.col("payload"), F.col("types"), F.col("typed")
+    parsed = _computed_once(decoded, kept, payload=payload, types=J.field_types(payload), typed=J.typed_order(payload))
+    one_object = types.isNotNull() & typed.isNotNull()
+    kept = [*kept, "payload"]
+    fitted = _computed_once(parsed, kept, types=F.when(one_object, types), typed=J.fitting(F.when(one_object, types), typed))
+    return _computed_once(
+        fitted, kept, typed=typed, reason=J.reject_reason(types, typed), malformed=types.isNull() | J.bad_value(types, typed)
     )
-    return checked.withColumn("reason", J.reject_reason(F.col("types"), F.col("typed")))
 
 
 def accepted_records(log: DataFrame, distinct: bool = True) -> DataFrame:
@@ -91,9 +84,8 @@ def parse_report(log: DataFrame) -> DataFrame:
     present non-null field was turned to null because it did not fit its type.
     """
     parsed = parse_log(log)
-    malformed = F.col("types").isNull() | J.bad_value(F.col("types"), F.col("typed"))
     return (
-        parsed.select(*RECORD_KEY, *J.order_columns(F.col("typed")), malformed.alias("malformed"))
+        parsed.select(*RECORD_KEY, *J.order_columns(F.col("typed")), "malformed")
         .distinct()
     )
 

@@ -71,3 +71,17 @@ def start_from_latest(
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
         .start()
     )
+
+
+def start_delivery(log: DataFrame, out_dir: str, checkpoint: str, trigger: dict[str, Any] | None = None) -> StreamingQuery:
+    """Write every batch of a stream to a folder of its own; a batch that comes again replaces its folder."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_dir, batch_id)
+
+    return (
+        log.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+        .start()
+    )
