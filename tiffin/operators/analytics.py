@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.operators.skyline import skyline
+from tiffin.operators.time_joins import latest_before, overlapping_pairs
 from tiffin.functions.text import is_cancelled, is_delivered, not_cancelled, parse_rating, status_key
 from tiffin.operators.star import restaurant_cuisines, rider_vehicles, with_cuisine, with_vehicle
 from tiffin.operators.stats import exact_percentiles
@@ -430,3 +432,51 @@ def rider_hourly_utilisation(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("deliveries"),
         F.coalesce(F.sum("delivery_time"), F.lit(0)).cast("bigint").alias("delivered_minutes"),
     )
+
+
+def _deliveries(fact: DataFrame) -> DataFrame:
+    """Distinct delivered orders that took time, with the moment they ``finished``."""
+    rows = distinct_orders(fact).where(is_delivered() & F.col("order_date").isNotNull() & (F.col("delivery_time") > 0))
+    return rows.withColumn("finished", F.col("order_date") + F.make_dt_interval(mins="delivery_time"))
+
+
+def promised_times(fact: DataFrame) -> DataFrame:
+    """Per order, the minutes of its restaurant's latest delivery finished by then, and how far the order overran them."""
+    orders = distinct_orders(fact).where(F.col("restaurant_id").isNotNull() & F.col("order_date").isNotNull())
+    finished = _deliveries(fact).where(F.col("restaurant_id").isNotNull())
+    found = latest_before(orders, finished, ["restaurant_id"], "order_date", "finished", ["order_id", "delivery_time"])
+    promised = F.col("latest.delivery_time")
+    own = F.when(is_delivered() & (F.col("delivery_time") > 0), F.col("delivery_time"))
+    return found.select(
+        "order_id",
+        "restaurant_id",
+        "order_date",
+        F.col("latest.order_id").alias("last_order_id"),
+        F.col("latest.finished").alias("finished_at"),
+        promised.alias("promised_minutes"),
+        (own - promised).alias("overrun_minutes"),
+    )
+
+
+def overlapping_deliveries(fact: DataFrame) -> DataFrame:
+    """Pairs of deliveries that one rider had under way at the same time."""
+    pairs = overlapping_pairs(_deliveries(fact).where(F.col("rider_id").isNotNull()), "rider_id", "order_date", "finished", "order_id")
+    begins = F.greatest("a.order_date", "b.order_date")
+    micros = F.unix_micros(F.least("a.finished", "b.finished")) - F.unix_micros(begins)
+    return pairs.select(
+        F.col("a.rider_id").alias("rider_id"),
+        F.col("a.order_id").alias("order_id_a"),
+        F.col("b.order_id").alias("order_id_b"),
+        begins.alias("overlap_start"),
+        (micros / 60_000_000).alias("overlap_minutes"),
+        (F.col("a.restaurant_id") == F.col("b.restaurant_id")).alias("same_restaurant"),
+    )
+
+
+def unbeaten_restaurants(fact: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Restaurants that no other beats in rating, mean delivery minutes and deliveries together."""
+    rows = distinct_orders(fact).where(is_delivered() & F.col("delivery_time").isNotNull())
+    speed = rows.groupBy("restaurant_id").agg(F.avg("delivery_time").alias("avg_minutes"), F.count(F.lit(1)).alias("deliveries"))
+    rated = restaurants.select("restaurant_id", "restaurant_name", parse_rating("restaurant_rating").alias("rating")).where("rating is not null")
+    best = skyline(rated.join(speed, "restaurant_id"), ["rating", "deliveries"], ["avg_minutes"])
+    return best.select("restaurant_id", "restaurant_name", "rating", "avg_minutes", "deliveries")

@@ -8,6 +8,8 @@ from tiffin.operators import analytics as A
 from tiffin.operators import approx as X
 from tiffin.operators import menu as N
 from tiffin.operators import models as M
+from tiffin.operators.summaries import rolling_visitors, store_daily_visitors
+from tiffin.session import run_dir
 from tiffin.sources import tables
 
 # The day the fact table's history ends; recency is measured to it.
@@ -218,3 +220,25 @@ def customer_churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restaurant_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten restaurants per customer that they have not ordered from yet."""
     return N.restaurant_recommendations(_fact(spark, tables_dir), MODEL_CUTOFF)
+
+
+def promised_time_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivery time that could be promised as each order was placed, and by how much the order missed it."""
+    return A.promised_times(_fact(spark, tables_dir))
+
+
+def overlapping_rider_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries that one rider had under way at the same time: combined trips or double bookings."""
+    return A.overlapping_deliveries(_fact(spark, tables_dir))
+
+
+def unbeaten_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants that no other beats in rating, delivery speed and number of deliveries together."""
+    return A.unbeaten_restaurants(_fact(spark, tables_dir), tables.dim_restaurants(spark, tables_dir))
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate active customers of each day and of the 7 and 28 days ending with it, from stored daily summaries."""
+    summaries = run_dir(spark, "daily-customers")
+    store_daily_visitors(_fact(spark, tables_dir), summaries, "customer_id", "order_date")
+    return rolling_visitors(spark, summaries, {"active_1d": 1, "active_7d": 7, "active_28d": 28})

@@ -22,6 +22,7 @@ from tiffin.operators.log_reports import first_accepted
 from tiffin.operators.star import star_join
 from tiffin.schema import DIM_CUSTOMERS, DIM_RESTAURANTS, DIM_RIDERS, FACT_ORDERS
 from tiffin.session import join_path, run_dir
+from tiffin.operators.versions import version_changes
 from tiffin.sinks import jdbc
 from tiffin.sinks.files import commit_version, read_current
 from tiffin.sources import tables
@@ -151,6 +152,11 @@ def merge_stream_into_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, table_dir)
 
 
+def fact_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What merging the log changes in the fact table, row by row, for copies of the table to follow."""
+    return version_changes(tables.fact_orders(spark, tables_dir), merge_stream_into_fact(spark, tables_dir), "order_id")
+
+
 def backfill_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders of an arrival range that the fact does not hold, appended as a new segment."""
     segments = join_path(run_dir(spark, "backfill"), "fact_orders_backfill")
