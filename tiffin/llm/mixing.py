@@ -77,6 +77,20 @@ def domain_posteriors(
     return scored.withColumn("posterior", F.concat("posterior", missing))
 
 
+def with_toxic_apart(posteriors: DataFrame, labels: DataFrame) -> DataFrame:
+    """Posteriors in which a document is either toxic altogether or not at all.
+
+    Toxic is what is labelled so, or more likely toxic than not.  The small
+    chance of toxicity that every clean text carries goes to its other domains.
+    """
+    marked = labels.where("toxic = 1").select("doc_id", F.lit(True).alias("marked")).distinct()
+    good, poor, toxic = (F.col("posterior")[k] for k in range(len(DOMAINS)))
+    apart = F.when(F.col("marked") | (toxic > 0.5), F.array(F.lit(0.0), F.lit(0.0), F.lit(1.0))).otherwise(
+        F.array(good / (good + poor), poor / (good + poor), F.lit(0.0))
+    )
+    return posteriors.join(marked, "doc_id", "left").withColumn("posterior", apart).drop("marked")
+
+
 def domain_totals(posteriors: DataFrame, rate: Column | None = None) -> list[float]:
     """Expected tokens per domain, each document taken at ``rate`` (1 if not given)."""
     tokens = F.col("tokens") * (F.lit(1.0) if rate is None else rate)
@@ -119,7 +133,7 @@ def mix_to_targets(posteriors: DataFrame, targets: dict[str, float], tolerance:
         ).first()
         sums = np.array([x or 0.0 for x in row], float)
         gap = sums[: len(DOMAINS)] - wanted
-        if np.abs(gap).max() < tolerance * wanted.sum():
+        if np.abs(gap).max() <= tolerance * wanted.sum():
             break
         if gap @ gap > (1 - tolerance) * miss:  # no closer: a shorter step, or none
             if halved == HALVINGS:
