@@ -8,10 +8,13 @@ back, so the result reflects the stored table and not the plan that made it.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.operators import customers as C
+from tiffin.operators import history as H
 from tiffin.operators import identity as I
 from tiffin.operators import mart as M
 from tiffin.operators import quality as Q
@@ -195,3 +198,63 @@ def customer_duplicate_contacts(spark: SparkSession, tables_dir: str) -> DataFra
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers grouped into identities by shared email or phone."""
     return I.identity_clusters(tables.dim_customers(spark, tables_dir))
+
+
+def merge_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per person, with the number of orders; customers who share an email key are one person.
+
+    Writes the merged dimension, the table of old and kept keys, and the fact
+    table with the keys that stay.
+    """
+    work = run_dir(spark, "merge-customers")
+    customers, orders = tables.dim_customers(spark, tables_dir), tables.fact_orders(spark, tables_dir)
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        commit_version(spark, join_path(work, name), df)
+        return read_current(spark, join_path(work, name))
+
+    keys = written("customer_keys", C.kept_keys(customers))
+    merged = written(DIM_CUSTOMERS.name, C.merge_customers(customers, keys))
+    written(FACT_ORDERS.name, C.move_orders(orders, keys))
+    # Rows are told apart by their old keys, so these are counted first.
+    counts = orders.distinct().groupBy("customer_id").agg(F.count("*").alias("n"))
+    totals = counts.join(keys, "customer_id").groupBy(F.col("kept_id").alias("customer_id")).agg(F.sum("n").alias("orders"))
+    return merged.join(totals, "customer_id", "left").fillna(0, ["orders"])
+
+
+def erase_customers(spark: SparkSession, tables_dir: str, erased: DataFrame) -> DataFrame:
+    """Rows changed per customer of ``erased`` (customer_id), in the fact table and the log.
+
+    Writes new versions of the customer dimension, the fact table and the log,
+    and fails if one of them still holds an erased key.
+    """
+    work = run_dir(spark, "erase-customers")
+    customers, orders, log = tables.dim_customers(spark, tables_dir), tables.fact_orders(spark, tables_dir), tables.order_log(spark, tables_dir)
+    new = {
+        DIM_CUSTOMERS.name: customers.join(erased, "customer_id", "left_anti").select(customers.columns),
+        FACT_ORDERS.name: C.without_customer(orders, erased),
+        "order_log": C.anonymous_log(log, erased),
+    }
+    for name, df in new.items():
+        commit_version(spark, join_path(work, name), df)
+        new[name] = read_current(spark, join_path(work, name))
+    left = C.erasure_counts(erased, new[FACT_ORDERS.name], new["order_log"]).where("fact_rows + log_rows > 0")
+    if not left.isEmpty() or not new[DIM_CUSTOMERS.name].join(erased, "customer_id", "left_semi").isEmpty():
+        raise RuntimeError("keys of erased customers are left")
+    return C.erasure_counts(erased, orders, log)
+
+
+def load_restaurant_extract(spark: SparkSession, history_dir: str, extract: DataFrame, taken_at: datetime, first: bool = False) -> None:
+    """Bring the stored history of restaurants up to date with a full extract (``first``: start it)."""
+    if first:
+        history = H.start_history(extract, taken_at)
+    else:
+        history = H.apply_extract(read_current(spark, history_dir), extract, "restaurant_id", taken_at)
+    commit_version(spark, history_dir, history)
+
+
+def restaurant_versions(spark: SparkSession, history_dir: str, tables_dir: str) -> DataFrame:
+    """Every stored version of every restaurant, with the distinct orders placed while it was valid."""
+    orders = tables.fact_orders(spark, tables_dir).distinct()
+    counted = H.count_while_valid(read_current(spark, history_dir), orders, "restaurant_id", "order_date", "orders")
+    return counted.select("restaurant_id", "valid_from", "valid_to", *DIM_RESTAURANTS.names[1:], "orders")
