@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
@@ -92,3 +93,10 @@ def test_near_duplicate_groups(spark):
     got = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs).collect()}
     assert [got[i + 10] for i in range(7)] == [10, 10, 10, 13, 14, 14, 13]
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_more_languages_than_one_mask_holds():
+    # Made up: every language has a letter of its own.
+    words = {f"l{i}": chr(0x4E00 + i) * 3 + " " + chr(0x4E00 + i) * 5 for i in range(150)}
+    known = LanguageFilter.build({name: np.unique(trigrams(word)) for name, word in words.items()})
+    assert all(known.predict(word) == (name, 1.0) for name, word in words.items())

@@ -45,7 +45,7 @@ def trigrams(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``slots`` holds a bitmask of languages per slot; ``noise`` the false-positive rate per language."""
+    """``slots`` holds a bitmask of languages per slot, a row for every 64 languages; ``noise`` the false-positive rate per language."""
 
     languages: list[str]
     slots: np.ndarray
@@ -54,15 +54,18 @@ class LanguageFilter:
     @classmethod
     def build(cls, grams: dict[str, np.ndarray], bits: int = 20) -> LanguageFilter:
         languages = list(grams)
-        if len(languages) > 64:
-            raise ValueError("a slot holds at most 64 languages")
-        slots = np.zeros(1 << bits, np.uint8 if len(languages) <= 8 else np.uint64)
+        slots = np.zeros((max(1, -(-len(languages) // 64)), 1 << bits), np.uint8 if len(languages) <= 8 else np.uint64)
         for i, language in enumerate(languages):
             for multiplier in HASHES:
-                slots[cls._slot(grams[language], multiplier, bits)] |= slots.dtype.type(1 << i)
-        filled = np.array([np.count_nonzero(slots & slots.dtype.type(1 << i)) / len(slots) for i in range(len(languages))])
+                slots[i // 64, cls._slot(grams[language], multiplier, bits)] |= slots.dtype.type(1 << i % 64)
+        filled = np.array([cls._holding(slots, i) / (1 << bits) for i in range(len(languages))])
         return cls(languages, slots, filled ** len(HASHES))
 
+    @staticmethod
+    def _holding(masks: np.ndarray, language: int) -> int:
+        """How many of the masks name the language."""
+        return np.count_nonzero(masks[language // 64] & masks.dtype.type(1 << language % 64))
+
     @staticmethod
     def _slot(grams: np.ndarray, multiplier: np.uint64, bits: int) -> np.ndarray:
         return (grams * multiplier) >> np.uint64(64 - bits)
@@ -72,11 +75,11 @@ class LanguageFilter:
         grams = trigrams(text)
         if not len(grams) or not self.languages:
             return UNKNOWN, 0.0
-        bits = len(self.slots).bit_length() - 1
-        found = self.slots[self._slot(grams, HASHES[0], bits)]
+        bits = self.slots.shape[1].bit_length() - 1
+        found = self.slots.take(self._slot(grams, HASHES[0], bits).astype(np.intp), axis=1)
         for multiplier in HASHES[1:]:
-            found &= self.slots[self._slot(grams, multiplier, bits)]
-        hits = np.array([np.count_nonzero(found & found.dtype.type(1 << i)) for i in range(len(self.languages))])
+            found &= self.slots.take(self._slot(grams, multiplier, bits).astype(np.intp), axis=1)
+        hits = np.array([self._holding(found, i) for i in range(len(self.languages))])
         share = np.clip((hits / len(grams) - self.noise) / (1 - self.noise), 0, 1)
         best = int(share.argmax())
         return self.languages[best], float(share[best])
