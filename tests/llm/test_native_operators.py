@@ -106,3 +106,11 @@ def test_checksum_and_context_decide_added_kinds(spark):
     assert [got[i * 3 + 1] for i in range(5)] == [[("iban", 5, 32)], [("iban", 0, 22)], [], [("national_id", 4, 15)], []]
     scores = {r.doc_id: r.spans[0].score for r in personal_data(frame(spark, ["mail a@b.cd", "a@b.cd"])).collect()}
     assert scores[1] > scores[4]
+
+
+def test_lines_of_repeated_ids(spark):
+    shared = "a line that three documents share"
+    texts = [(1, f"{shared}\nfirst"), (1, f"{shared}\nfirst"), (1, f"second\n{shared}"), (2, shared), (3, shared)]  # made up
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_lines, r.n_dropped, r.kept_text) for r in drop_repeated_lines(docs).collect())
+    assert found == [(1, 2, 1, "first"), (1, 2, 1, "first"), (1, 2, 1, "second"), (2, 1, 1, ""), (3, 1, 0, shared)]

@@ -74,12 +74,15 @@ def drop_repeated_lines(
     at least ``min_docs`` documents lose all their lines, except in the
     document with the largest id that holds them.  The other lines stay, joined
     by line feeds.  A null or empty text is one empty line.  Other columns of
-    ``docs`` are ignored.  An empty table gives an empty result.
+    ``docs`` are ignored.  An empty table gives an empty result.  Ids should be
+    unique: different texts under one id count as documents of their own, which
+    both keep what the largest id keeps; exact repeats of a row count once.
 
     ``batches`` cuts the id range into equal parts; it changes how much is
     merged at a time, never the result.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
+    docs = docs.withColumn("version", F.xxhash64("text"))
     keys = stored(_line_keys(docs, min_chars), "line-keys")
 
     runs = LineRuns(min_docs)
@@ -94,10 +97,10 @@ def drop_repeated_lines(
     dropped = (
         keys.join(runs.repeated(), KEY)
         .where(F.col("doc_id") != F.col("last_doc"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "version")
         .agg(F.flatten(F.collect_list("positions")).alias("dropped"))
     )
-    lines = docs.join(dropped, "doc_id", "left").select(
+    lines = docs.join(dropped, ["doc_id", "version"], "left").select(
         "doc_id", F.split("text", "\n", -1).alias("lines"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
@@ -110,9 +113,9 @@ def drop_repeated_lines(
 
 
 def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, h1, h2, positions): one row per document and long enough line key."""
-    line = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("position", "line"))
-    key = line.select("doc_id", "position", lower_ascii(F.btrim("line", F.lit(SPACES))).alias("key"))
+    """(doc_id, version, h1, h2, positions): one row per document and long enough line key."""
+    line = docs.select("doc_id", "version", F.posexplode(F.split("text", "\n", -1)).alias("position", "line"))
+    key = line.select("doc_id", "version", "position", lower_ascii(F.btrim("line", F.lit(SPACES))).alias("key"))
     h1, h2 = wide_hash(F.col("key"))
-    hashed = key.where(F.char_length("key") >= min_chars).select("doc_id", "position", h1.alias("h1"), h2.alias("h2"))
-    return hashed.groupBy("doc_id", *KEY).agg(F.collect_list("position").alias("positions"))
+    hashed = key.where(F.char_length("key") >= min_chars).select("doc_id", "version", "position", h1.alias("h1"), h2.alias("h2"))
+    return hashed.groupBy("doc_id", "version", *KEY).agg(F.collect_set("position").alias("positions"))
