@@ -60,3 +60,17 @@ def test_backfill_again_appends_nothing(spark, scratch):
     for _ in range(2):
         rows = M.append_backfill(spark, fact, accepted, segments, day, day + dt.timedelta(days=1))
         assert sorted(r.order_id for r in rows.collect()) == [2, 3, 4]
+
+
+def test_large_csv_files_are_split_unless_lines_may_break(spark, scratch):
+    path = os.path.join(scratch, "rows")
+    rows = spark.range(20_000).selectExpr("id", "concat('a, \"b\" ', id) as name")
+    M.write_csv(rows.coalesce(1), path)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        split, whole = (M.read_csv(spark, path, "id long, name string", line_breaks) for line_breaks in (False, True))
+        assert split.rdd.getNumPartitions() > 4 and whole.rdd.getNumPartitions() == 1
+        assert split.exceptAll(rows).isEmpty() and split.count() == whole.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)

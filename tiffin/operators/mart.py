@@ -100,11 +100,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read comma-separated text by position; quoted line breaks allowed; fail on bad lines."""
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, line_breaks: bool = False) -> DataFrame:
+    """Read comma-separated text by position; fail on bad lines.
+
+    ``line_breaks`` allows them inside quotes.  Each file is then read by one
+    task; without them large files are split.
+    """
     return (
         spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)

@@ -114,6 +114,7 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         path,
         "restaurant_id bigint, restaurant_name string, cuisine_type string, restaurant_address string, "
         "restaurant_rating string",
+        line_breaks=True,
     )
     return back.select("restaurant_id", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in back.columns[1:]])
 
