@@ -1,100 +1,96 @@
 """Alerts for orders that stay in one open status for too long.
 
-A stateful function keeps each order's current stay: its status and when it
-began.  A timer on the stream's own time rings when the stay has lasted too long,
-so an alert needs no further record of the order.  The state remembers orders
-that were closed or alerted, so none is alerted twice, also after a restart.
+Every batch continues the stays that were open before it.  A stay that ended too
+late, or that has no end yet and is too old for the newest record, gives an
+alert, so an alert needs no further record of the order.  Orders that were closed
+or alerted are settled and remembered, so none is alerted twice, also after a
+restart.  Only stays younger than the limit remain open, which keeps the part
+that passes from batch to batch small.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
 from typing import Any
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tiffin.functions.json_codec import order_columns
 from tiffin.functions.text import status_key
-from tiffin.session import use_rocksdb_state
-from tiffin.streaming.ingest import accepted_stream
-from tiffin.streaming.latest import start_delivery
+from tiffin.operators.records import POSITION, parse_log
+from tiffin.schema import LOG_ORDER
+from tiffin.session import stored
+from tiffin.sinks.files import write_batch
+from tiffin.sinks.upsert import read_if_exists
 
 CLOSING = ("delivered", "cancelled")
-ALERT = "order_id long, status string, since timestamp, alert_at timestamp"
+STAY = ["order_id", *LOG_ORDER, "status"]
 
 
-class StuckOrders(StatefulProcessor):
-    """One alert for an order's first stay in an open status of more than ``limit`` microseconds."""
+def deciding_stays(records: DataFrame, newest: int, minutes: int) -> DataFrame:
+    """One row per order: the first stay that closes it or lasts too long, else the one that it is in.
 
-    def __init__(self, limit: int) -> None:
-        self.limit = limit
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        # An order is settled once it was closed or alerted.
-        self.stay = handle.getValueState("stay", "status string, since bigint, settled boolean")
-
-    def _alert(self, key: Any, status: str, since: int) -> pd.DataFrame:
-        self.stay.update((status, since, True))
-        times = pd.to_datetime([since, since + self.limit], unit="us")
-        return pd.DataFrame({"order_id": [key[0]], "status": [status], "since": times[:1], "alert_at": times[1:]})
-
-    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        status, since, settled = self.stay.get() or (None, 0, False)
-        if settled:
-            return
-        records = pd.concat(list(rows)).sort_values(["arrived", "shard_id", "sequence_number"])
-        for arrived, now in zip(records["arrived"].tolist(), records["status"].tolist()):
-            if now == status:
-                continue
-            if status is not None and arrived - since > self.limit:
-                yield self._alert(key, status, since)
-                return
-            if now in CLOSING:
-                self.stay.update((now, arrived, True))
-                return
-            status, since = now, arrived
-        self.stay.update((status, since, False))
-        self.handle.registerTimer((since + self.limit) // 1000 + 1)
-
-    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
-        status, since, settled = self.stay.get()
-        # The order may have moved on since the timer was set.
-        if not settled and expiredTimerInfo.getExpiryTimeInMs() * 1000 > since + self.limit:
-            yield self._alert(key, status, since)
-
-    def close(self) -> None:
-        pass
-
-
-def stuck_orders(log: DataFrame, minutes: int = 80, delay: str = "0 seconds") -> DataFrame:
-    """One row per order that stays in one status other than delivered or cancelled for more than ``minutes``.
-
-    ``log`` is a stream of raw records in order of arrival; records that arrive
-    more than ``delay`` behind the newest one are ignored.  Time is the arrival
-    time of the records, so alerts come as soon as the stream has passed them.
-    Records without a status are left out.
+    ``records`` are an order's records with a status; the one that began the
+    stay known so far is marked as ``known``, and older ones are ignored.
+    ``newest`` is the time, in microseconds, up to which a stay without an end
+    has lasted.  A stay is given by its first record; ``stuck`` and ``settled``
+    tell what it means for the order.
     """
-    records = accepted_stream(log).select(
-        "order_id", "shard_id", "sequence_number", "arrival_ts", F.unix_micros("arrival_ts").alias("arrived"), status_key().alias("status")
-    )
-    open_records = records.where("status is not null").withWatermark("arrival_ts", delay)
-    return open_records.groupBy("order_id").transformWithStateInPandas(
-        StuckOrders(minutes * 60_000_000), ALERT, outputMode="Append", timeMode="EventTime"
-    )
+    order = Window.partitionBy("order_id")
+    in_time = order.orderBy(*LOG_ORDER)
+    place = F.struct(*LOG_ORDER)
+    begin = F.max(F.when(F.col("known"), place)).over(order)
+    current = records.withColumn("_begin", begin).where(F.col("_begin").isNull() | (place >= F.col("_begin")))
+    stays = current.withColumn("_before", F.lag("status").over(in_time)).where(~F.col("_before").eqNullSafe(F.col("status")))
+    end = F.coalesce(F.unix_micros(F.lead("arrival_ts").over(in_time)), F.lit(newest))
+    closed = F.col("status").isin(*CLOSING)
+    too_long = end - F.unix_micros("arrival_ts") > minutes * 60_000_000
+    judged = stays.withColumn("stuck", ~closed & too_long).withColumn("settled", closed | F.col("stuck"))
+    stay = F.struct(*LOG_ORDER, "status", "stuck", "settled")
+    decided = F.coalesce(F.min(F.when(F.col("settled"), stay)), F.max(stay))
+    return judged.groupBy("order_id").agg(decided.alias("stay")).select("order_id", "stay.*")
 
 
 def start_stuck_order_alerts(
-    spark: SparkSession, log: DataFrame, out_dir: str, checkpoint: str, minutes: int = 80, trigger: dict[str, Any] | None = None
+    log: DataFrame, out_dir: str, checkpoint: str, minutes: int = 80, trigger: dict[str, Any] | None = None
 ) -> StreamingQuery:
-    """Write the alerts of every batch to a folder of its own; a batch that comes again replaces them."""
-    use_rocksdb_state(spark)
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")  # the last timers ring without new records
-    return start_delivery(stuck_orders(log, minutes), out_dir, checkpoint, trigger)
-
+    """One alert per order that stays in one status other than delivered or cancelled for more than ``minutes``.
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ``log`` is a stream of raw records in order of arrival.  Time is the arrival
+    time of the records, so alerts come as soon as the stream has passed them.
+    Records without a status are left out.  Every batch writes its alerts to a
+    folder of its own, and the stays that it settled or left open to another one
+    beside ``out_dir``; a batch that comes again replaces both.
+    """
+    stays_dir = out_dir.rstrip("/") + "_stays"
+    accepted = F.when(F.col("reason").isNull(), F.col("typed")).alias("typed")
+    orders = parse_log(log).select(*POSITION, accepted).select(*POSITION, *order_columns(F.col("typed")))
+    records = orders.select("order_id", *LOG_ORDER, status_key().alias("status"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # Rejected records are kept so far, because time passes with them too.
+        batch = stored(batch, "stuck-records")
+        newest = batch.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
+        fresh = batch.where("order_id is not null and status is not null").withColumn("known", F.lit(False))
+        stays = read_if_exists(batch.sparkSession, stays_dir)
+        if stays is not None:
+            earlier = stays.where(F.col("batch_id") < batch_id)
+            newest = max(filter(None, [newest, earlier.agg(F.max("newest")).first()[0]]), default=None)
+            still_open = earlier.where((F.col("batch_id") == batch_id - 1) & ~F.col("settled"))
+            fresh = fresh.join(earlier.where("settled").select("order_id"), "order_id", "left_anti")
+            fresh = fresh.unionByName(still_open.select(*STAY, F.lit(True).alias("known")))
+        decided = deciding_stays(fresh, newest, minutes).withColumn("newest", F.lit(newest).cast("long"))
+        written = write_batch(decided, stays_dir, batch_id)
+        since = F.unix_micros("arrival_ts")
+        alerts = batch.sparkSession.read.schema(decided.schema).parquet(written).where("stuck").select(
+            "order_id", "status", F.col("arrival_ts").alias("since"), F.timestamp_micros(since + minutes * 60_000_000).alias("alert_at")
+        )
+        write_batch(alerts, out_dir, batch_id)
+
+    return (
+        records.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+        .start()
+    )
