@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tiffin.llm.decontaminate import best_edit_distances, find_benchmark_items
+from tiffin.llm.decontaminate import best_edit_distances, corpus_pair_counts, find_benchmark_items, pair_counts
 from tiffin.llm.sharding import balanced_shards, deal
 
 
@@ -127,3 +127,17 @@ def test_evenly_edited_items_are_found(spark):
     assert got <= {(i, i // 2) for i in range(200)}
     assert sum((i, i // 2) in got for i in range(0, 200, 2)) == 100
     assert sum((i, i // 2) in got for i in range(1, 200, 2)) >= 97
+
+
+def test_ordinary_text_is_learned_from_every_text_as_a_whole(spark):
+    rng = random.Random(13)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(200))).strip() for _ in range(5000)]
+    texts += [None, "", "x", " ".join(["word"] * 2000) + " end"]
+    docs = spark.createDataFrame([(t or "",) for t in texts], "text string").repartition(7)
+    pairs, total = corpus_pair_counts(docs)
+    assert total == sum(len(" ".join((t or "").split())) for t in texts)
+    want, _ = pair_counts(t or "" for t in texts)
+    assert np.array_equal(pairs, want)
+    # One more text at the end, or the last word of a long one, counts like any other.
+    assert not np.array_equal(pair_counts([*(t or "" for t in texts[:-1]), texts[-1][:-3] + "and"])[0], want)
+    assert corpus_pair_counts(docs.limit(0))[1] == 0

@@ -2,8 +2,9 @@
 
 Windows of every item's size are laid over the whole text, a cell of 32 bytes
 apart.  A window's score for an item is the sum of one weight per trigram, from
-the matched filter that tells the item from ordinary text of the corpus.  Edited
-copies of each item show how low its score may fall at the target recall.
+the matched filter that tells the item from ordinary text: from how often all
+texts of the corpus hold each trigram, and which trigrams they hold together.
+Edited copies of each item show how low its score may fall at the target recall.
 Places that reach this score and hold as many of the item's runs of four bytes
 as the allowed edits must leave are verified exactly.  Items too short for a
 telling score are compared exactly everywhere.
@@ -41,8 +42,16 @@ RUN, RUN_BITS = 4, 13
 STRIDE = 16
 #: Edited copies per item, a third for each way to edit.
 TRIALS = 48
-#: Documents, and characters of each, that show what ordinary text looks like.
-SAMPLE_DOCS, SAMPLE_CHARS = 2000, 1500
+#: Trigrams that lie within so many bytes are counted as held together.
+WINDOW = 8 * CELL
+#: Sixteen windows are added up with these signs before pairs are counted: products of different windows then cancel
+#: out on average.  The signs' sum, squared, is the number of windows, so what all of them share counts as often as it should.
+SIGNS = np.repeat(np.array([1, 1, -1, 1, 1, -1, 1, -1, 1, 1, -1, 1, -1, 1, 1, -1]), WINDOW)
+#: So many of these sums are multiplied at a time.
+SUMS = 1024
+#: The counts of trigram pairs are added up over the cluster in bands of so many rows.
+BAND = 16
+COUNTS = pa.schema({"first": pa.int64(), "total": pa.int64(), "pairs": pa.binary()})
 FOUND = pa.schema(
     {"doc_id": pa.int64(), "item_id": pa.int64(), "edit_distance": pa.int64(), "similarity": pa.float64()}
 )
@@ -108,6 +117,25 @@ def _runs(text: np.ndarray) -> np.ndarray:
     return (joined * np.uint32(2654435761) >> np.uint32(32 - RUN_BITS)).astype(np.int32)
 
 
+def pair_counts(texts: Iterable[str]) -> tuple[np.ndarray, int]:
+    """How often windows of the texts hold each pair of trigrams, right on average, and the number of trigrams."""
+    size = 1 << GRAM_BITS
+    pairs, sums = np.zeros((size, size)), np.zeros((SUMS, size), np.float32)
+    filled = total = 0
+    for text in texts:
+        data = np.frombuffer(normalise(text) + b"  ", np.uint8)
+        total += len(data) - 2
+        for at in range(0, len(data) - 2, len(SIGNS)):
+            if filled == SUMS:
+                pairs += sums.T @ sums
+                filled = 0
+            grams = _grams(data[at : at + len(SIGNS) + 2])
+            sums[filled] = np.bincount(grams, SIGNS[: len(grams)], minlength=size)
+            filled += 1
+    pairs += sums[:filled].T @ sums[:filled]
+    return pairs, total
+
+
 def _edited(text: bytes, edits: int, way: int, rng: np.random.Generator) -> bytes:
     """The text after so many edits: of any kind at random places (way 0), or with even gaps, all bytes replaced (1) or deleted (2)."""
     out = bytearray(text)
@@ -128,50 +156,47 @@ class ItemSearch:
     least: np.ndarray
 
     @classmethod
-    def build(cls, items: list[tuple[int, str]], sample: list[str], similarity: float, recall: float) -> ItemSearch:
+    def build(cls, items: list[tuple[int, str]], pairs: np.ndarray, total: int, similarity: float, recall: float) -> ItemSearch:
+        """``pairs`` and ``total`` are the corpus's ``pair_counts``."""
         known = sorted(((key, words) for key, text in items if (words := normalise(text))), key=lambda item: (len(item[1]), item))
         long = [text for _, text in known if len(text) > SHORT]
         if not long:
             return cls(known, similarity, np.zeros((1 << GRAM_BITS, 0), np.int16), np.zeros(0))
-        ordinary = np.frombuffer(b" ".join(map(normalise, sample)) + b" " * 16 * CELL, np.uint8)
-        weights = cls._weights(long, ordinary)
+        weights, varied = cls._weights(long, pairs, total)
         rng = np.random.default_rng(11)
-        least = [cls._least_score(text, weights[:, i], ordinary, similarity, recall, rng) for i, text in enumerate(long)]
+        least = [cls._least_score(text, weights[:, i], varied[i], similarity, recall, rng) for i, text in enumerate(long)]
         return cls(known, similarity, weights, np.array(least))
 
     @staticmethod
-    def _weights(items: list[bytes], ordinary: np.ndarray) -> np.ndarray:
-        """A column per item: its trigrams beyond the usual, divided by how ordinary windows vary."""
-        width, size = 8 * CELL, 1 << GRAM_BITS
-        grams = _grams(ordinary)
-        count = len(grams) // width
-        place = np.repeat(np.arange(count) * size, width) + grams[: count * width]
-        windows = np.bincount(place, minlength=count * size).reshape(count, size).astype(np.float32)
-        usual = windows.mean(axis=0)
-        windows -= usual
-        spread = (windows.T @ windows / count).astype(np.float64)
-        # No single window may count so much that an item within the sample passes for ordinary text.
-        spread += max(0.1, 5000 / count) * np.eye(size)
-        own = np.stack([np.bincount(_grams(np.frombuffer(t, np.uint8)), minlength=size) - usual * (len(t) / width) for t in items], axis=1)
-        weights = np.linalg.solve(spread, own)
-        weights -= usual @ weights / width  # ordinary text scores 0 on average
-        return np.rint(weights * (1000 / np.abs(weights).max(axis=0))).astype(np.int16)  # a cell's sum fits 16 bits
+    def _weights(items: list[bytes], pairs: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+        """A column per item: its trigrams beyond the usual, divided by how those of ordinary text vary; and the variance of its score per byte of such text."""
+        size, count = 1 << GRAM_BITS, max(total / WINDOW, 1)
+        # A sum's trigrams add up to its width, so the rows add up to what texts hold, weighted by width.
+        held = pairs.sum(axis=1)
+        usual = held / max(held.sum(), 1)
+        spread = (pairs - np.outer(held, usual)) / count
+        # In a small corpus no single window may count so much that an item within it passes for ordinary text.
+        steady = spread + max(0.1, 5000 / count) * np.eye(size)
+        own = np.stack([np.bincount(_grams(np.frombuffer(t, np.uint8)), minlength=size) - usual * len(t) for t in items], axis=1)
+        weights = np.linalg.solve(steady, own)
+        weights -= usual @ weights  # ordinary text scores 0 on average
+        weights *= 1000 / np.abs(weights).max(axis=0)  # a cell's sum fits 16 bits
+        return np.rint(weights).astype(np.int16), (weights * (spread @ weights)).sum(axis=0) / WINDOW
 
     @staticmethod
-    def _least_score(text: bytes, weights: np.ndarray, ordinary: np.ndarray, similarity: float, recall: float, rng: np.random.Generator) -> float:
+    def _least_score(text: bytes, weights: np.ndarray, varied: float, similarity: float, recall: float, rng: np.random.Generator) -> float:
         """The score that copies with all allowed edits reach at the given recall, amid ordinary text."""
         edits, cells = allowed_edits(len(text), similarity), round(len(text) / CELL)
-        room = (2 * len(text) // CELL + 3) * CELL
-        rows = np.resize(ordinary[int(rng.integers(0, len(ordinary))) :], (TRIALS, room)).copy()
-        for i, row in enumerate(rows):
+        scores = np.zeros((TRIALS, (2 * len(text) // CELL + 3) * CELL), np.int64)
+        for i, row in enumerate(scores):
             copy = _edited(text, edits, i % 3, rng) if edits else text
             at = CELL + int(rng.integers(0, CELL))
-            row[at : at + len(copy)] = np.frombuffer(copy, np.uint8)
-        scores = weights[_grams(np.append(rows.ravel(), [32, 32]))].reshape(TRIALS, -1, CELL).sum(axis=2, dtype=np.int64)
-        sums = np.pad(np.cumsum(scores, axis=1), ((0, 0), (1, 0)))
+            row[at : at + len(copy) - 2] = weights[_grams(np.frombuffer(copy, np.uint8))]
+        sums = np.pad(np.cumsum(scores.reshape(TRIALS, -1, CELL).sum(axis=2), axis=1), ((0, 0), (1, 0)))
         best = (sums[:, cells:] - sums[:, :-cells]).max(axis=1)
+        around = max(varied, 0.0) * (edits + CELL)  # the text beside a copy scores 0 on average, but varies
         margin = 1.2 * NormalDist().inv_cdf(recall)  # few copies tell the spread only roughly
-        return min(best[way::3].mean() - margin * best[way::3].std(ddof=1) for way in range(3))
+        return min(best[way::3].mean() - margin * (best[way::3].var(ddof=1) + around) ** 0.5 for way in range(3))
 
     def find(self, texts: Iterable[str]) -> list[tuple[int, int, int, float]]:
         """(text number, item id, edit distance, similarity) of each item found in each text."""
@@ -215,33 +240,53 @@ class ItemSearch:
         runs += np.repeat((which << RUN_BITS).astype(np.int32), lengths)
         seen = np.zeros(len(runs) + 1, np.int32)
         np.cumsum(held.ravel().take(runs), out=seen[1:])
-        # The longest copy, and the bytes between two of the starts that are tried.
-        reach = (sizes + allowed)[which] + STRIDE
+        # A longer copy has as many more runs by its insertions, so those in its first bytes, as many as the item has, are enough.
+        reach = (sizes - (RUN - 1) + STRIDE - 1)[which]
         tries = (lengths + STRIDE - 1) // STRIDE
         firsts = np.cumsum(tries) - tries
         start = np.repeat(begins - firsts * STRIDE, tries) + np.arange(int(tries.sum())) * STRIDE
         stop = np.minimum(start + np.repeat(reach, tries), np.repeat(ends, tries))
-        most = np.maximum.reduceat(seen[stop] - seen[start], firsts)
-        enough = most >= (sizes - (RUN - 1) - RUN * allowed)[which]
-        return [places[i] for i in np.flatnonzero(enough).tolist()]
+        enough = np.flatnonzero(seen[stop] - seen[start] >= np.repeat((sizes - (RUN - 1) - RUN * allowed)[which], tries))
+        if not len(enough):
+            return []
+        place = np.searchsorted(firsts, enough, "right") - 1
+        kept, low = np.unique(place, return_index=True)
+        high = np.append(low[1:], len(place)) - 1
+        # Only the part from the first such start to the end of the longest copy at the last one can hold the item.
+        last = start[enough[high]] + (sizes + allowed)[which[kept]] + STRIDE
+        parts = np.stack([kept, start[enough[low]] - begins[kept], last - begins[kept]], axis=1)
+        return [(*places[i][:2], places[i][2][begin:end]) for i, begin, end in parts.tolist()]
 
     def _verified(self, places: list[tuple[int, int, bytes]]) -> dict[tuple[int, int], int]:
         """The least distance per text and item, where it is allowed."""
         best: dict[tuple[int, int], int] = {}
+        # The first half of an item is never further away than the whole, and rules out most places.
+        for half in (True, False):
+            near = []
+            for place, distance in self._distances(places, half):
+                n, item, _ = place
+                allowed = allowed_edits(len(self.items[item][1]), self.similarity)
+                if distance <= allowed:
+                    near.append(place)
+                    if not half:
+                        best[n, item] = min(distance, best.get((n, item), allowed))
+            places = near
+        return best
+
+    def _distances(self, places: list[tuple[int, int, bytes]], half: bool) -> Iterator[tuple[tuple[int, int, bytes], int]]:
+        """Each place with the least distance between a part of it and its item, or the item's first half in words of 64 bytes."""
         blocks = [(len(self.items[item][1]) + 63) // 64 for _, item, _ in places]
+        if half:
+            blocks = [(count + 1) // 2 for count in blocks]
         order = sorted(range(len(places)), key=lambda i: (blocks[i], len(places[i][2])))
-        for _, alike in groupby(order, key=blocks.__getitem__):
+        for count, alike in groupby(order, key=blocks.__getitem__):
             while part := [places[i] for i in islice(alike, LANES)]:
                 own, which = np.unique([item for _, item, _ in part], return_inverse=True)
                 rows = np.full((len(part), len(part[-1][2])), 256, np.int16)
                 for row, (_, _, data) in zip(rows, part):
                     row[: len(data)] = np.frombuffer(data, np.uint8)
-                distances = best_edit_distances([self.items[i][1] for i in own.tolist()], which, np.ascontiguousarray(rows.T))
-                for (n, item, _), distance in zip(part, distances.tolist()):
-                    allowed = allowed_edits(len(self.items[item][1]), self.similarity)
-                    if distance <= min(allowed, best.get((n, item), allowed)):
-                        best[n, item] = distance
-        return best
+                patterns = [self.items[i][1][: 64 * count] for i in own.tolist()]
+                yield from zip(part, best_edit_distances(patterns, which, np.ascontiguousarray(rows.T)).tolist())
 
     def _places(self, slab: list[tuple[int, bytes]]) -> list[tuple[int, int, bytes]]:
         """(text number, item's place in ``items``, part of the text) wherever the item may be."""
@@ -329,12 +374,9 @@ def find_benchmark_items(
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    picked = rows.select(F.xxhash64("doc_id", "text").alias("key"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    # Twice the sample is let through before the sort, so that tasks send the driver few texts.
-    last = int(min(1.0, 2 * SAMPLE_DOCS / max(docs.count(), 1)) * (2**64 - 1)) - 2**63
-    sample = [r.text for r in picked.where(F.col("key") <= min(last, 2**63 - 1)).orderBy("key", "text").limit(SAMPLE_DOCS).collect()]
+    pairs, total = corpus_pair_counts(rows)
     found = [
-        _search(rows, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect(), sample, similarity, recall)
+        _search(rows, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect(), pairs, total, similarity, recall)
         for block in range(blocks)
     ]
     result = found[0]
@@ -343,8 +385,34 @@ def find_benchmark_items(
     return result
 
 
-def _search(rows: DataFrame, items: list, sample: list[str], similarity: float, recall: float) -> DataFrame:
-    search = rows.sparkSession.sparkContext.broadcast(ItemSearch.build([(r.item_id, r.text) for r in items], sample, similarity, recall))
+def corpus_pair_counts(rows: DataFrame) -> tuple[np.ndarray, int]:
+    """``pair_counts`` of the column ``text``.  The counts have a fixed size, and the driver gets only their sums."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, total = pair_counts(text.as_py() for batch in batches for text in batch.column(0))
+        for first in range(0, len(pairs) if total else 0, BAND):
+            # The counts are symmetric: what lies right of the band is in later ones.
+            band = pairs[first : first + BAND, : first + BAND].tobytes()
+            yield pa.RecordBatch.from_pydict({"first": [first], "total": [total], "pairs": [band]}, schema=COUNTS)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, total = 0, 0
+        for band in (band for batch in batches for band in batch.to_pylist()):
+            pairs, total = pairs + np.frombuffer(band["pairs"]), total + band["total"]
+        yield pa.RecordBatch.from_pydict({"first": [band["first"]], "total": [total], "pairs": [pairs.tobytes()]}, schema=COUNTS)
+
+    fields = "first long, total long, pairs binary"
+    pairs, total = np.zeros((1 << GRAM_BITS, 1 << GRAM_BITS)), 0
+    for row in rows.select("text").mapInArrow(counted, fields).groupBy("first").applyInArrow(added, fields).collect():
+        band, end = np.frombuffer(row.pairs).reshape(BAND, -1), row.first + BAND
+        pairs[row.first : end, :end] = band
+        pairs[:end, row.first : end] = band.T
+        total = row.total
+    return pairs, total
+
+
+def _search(rows: DataFrame, items: list, pairs: np.ndarray, total: int, similarity: float, recall: float) -> DataFrame:
+    search = rows.sparkSession.sparkContext.broadcast(ItemSearch.build([(r.item_id, r.text) for r in items], pairs, total, similarity, recall))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
