@@ -18,18 +18,30 @@ def item_name() -> Column:
     return F.lower(F.btrim("menu_item"))
 
 
+def item_totals(items: DataFrame, fact: DataFrame) -> DataFrame:
+    """Orders, quantity and value of every menu item, cancelled orders left out.
+
+    An order's lines are brought together and sorted.  Repeated rows and an
+    item's further lines in the order are then next to each other, so no task
+    keeps the lines it has seen in memory.
+    """
+    lines = items.withColumn("item", item_name()).where(F.col("item") != "").repartition("order_id")
+    rest = [c for c in items.columns if c not in ("order_id", "line_number")]
+    alike = Window.partitionBy("order_id", "item", "line_number", *rest).orderBy("order_id")
+    in_order = Window.partitionBy("order_id", "item").orderBy("line_number")
+    once = lines.withColumn("_copy", F.row_number().over(alike)).where(F.col("_copy") == 1)
+    live = fact.where(not_cancelled()).select("order_id")
+    return once.withColumn("_line", F.row_number().over(in_order)).join(live, "order_id", "left_semi").groupBy("item").agg(
+        F.count_if(F.col("_line") == 1).alias("order_count"),
+        F.sum("quantity").alias("quantity"),
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(18,2)").alias("item_value"),
+    )
+
+
 def popular_menu_items(items: DataFrame, fact: DataFrame) -> DataFrame:
     """Every menu item ranked by the orders that name it, cancelled orders left out."""
-    live = fact.where(not_cancelled()).select("order_id").distinct()
-    lines = items.distinct().withColumn("item", item_name()).where(F.col("item") != "").join(live, "order_id", "left_semi")
-    # Per order first: a popular item's orders are then counted in partial sums.
-    per_order = lines.groupBy("item", "order_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("unit_price")).alias("value")
-    )
-    totals = per_order.groupBy("item").agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum("quantity").alias("quantity"), F.sum("value").cast("decimal(18,2)").alias("item_value")
-    )
-    ranked = numbered(totals.withColumn("_all", F.lit(0)).withColumn("_fewest", -F.col("order_count")), "_all", ["_fewest", "item"], "place")
+    totals = item_totals(items, fact).withColumn("_all", F.lit(0)).withColumn("_fewest", -F.col("order_count"))
+    ranked = numbered(totals, "_all", ["_fewest", "item"], "place")
     return ranked.select("item", "order_count", "quantity", "item_value", (F.col("place") + 1).cast("int").alias("rank"))
 
 
