@@ -63,3 +63,8 @@ def test_a_busy_shard_is_cut_into_ranges_without_gap_or_overlap(monkeypatch, abo
         wanted = {n for n in range((above or 0) + 1, 1001) if (r.above is None or n > r.above) and n <= r.last}
         assert wanted <= {n for g in r.groups for n in range(g.first, g.last + 1)}
     assert ranges(4, 1000, 1000, groups) == []
+
+
+def test_every_session_of_an_application_can_read_the_log(spark, scratch):
+    for session in (spark, spark.newSession(), spark.newSession(), spark):
+        assert read_shards(session, scratch, {}).isStreaming

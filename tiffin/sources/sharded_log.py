@@ -26,7 +26,6 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -170,11 +169,9 @@ def read_shards(spark: SparkSession, log_dir: str, positions: dict[int, int] | N
     decides, and ``positions`` should stay as they were.  Shards that appear
     later are read from their first record.
     """
-    try:
-        spark.dataSource.register(ShardedLog)
-    except AnalysisException as known:  # another session of the application has registered it
-        if known.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
-            raise
+    # Spark refuses a source that the active session knows, even for another session.  This one becomes active here.
+    spark.createDataFrame([], "shard_id int")
+    spark.dataSource.register(ShardedLog)
     reader = spark.readStream.format(FORMAT).option("path", log_dir)
     if positions is not None:
         reader = reader.option("positions", json.dumps({str(s): n for s, n in positions.items()}))
