@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tiffin.llm.decontaminate import best_edit_distances, corpus_pair_counts, find_benchmark_items, pair_counts
+from tiffin.llm.decontaminate import ItemSearch, best_edit_distances, corpus_pair_counts, find_benchmark_items, pair_counts
 from tiffin.llm.sharding import balanced_shards, deal
 
 
@@ -141,3 +141,14 @@ def test_ordinary_text_is_learned_from_every_text_as_a_whole(spark):
     # One more text at the end, or the last word of a long one, counts like any other.
     assert not np.array_equal(pair_counts([*(t or "" for t in texts[:-1]), texts[-1][:-3] + "and"])[0], want)
     assert corpus_pair_counts(docs.limit(0))[1] == 0
+
+
+def test_an_item_is_judged_alike_whatever_else_is_searched():
+    rng = random.Random(14)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(400)) for _ in range(300)]
+    items = [(i, "".join(rng.choice("abcdefgh ") for _ in range(100 + 10 * i)) + ".") for i in range(20)]
+    pairs, total = pair_counts(texts)
+    together = ItemSearch.build(items, pairs, total, 0.8, 0.99)
+    for place, (key, words) in enumerate(together.items):
+        alone = ItemSearch.build([(key, words.decode())], pairs, total, 0.8, 0.99)
+        assert alone.least[0] == pytest.approx(together.least[place], rel=1e-3)

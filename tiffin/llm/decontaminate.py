@@ -4,7 +4,7 @@ Windows of every item's size are laid over the whole text, a cell of 32 bytes
 apart.  A window's score for an item is the sum of one weight per trigram, from
 the matched filter that tells the item from ordinary text: from how often all
 texts of the corpus hold each trigram, and which trigrams they hold together.
-Edited copies of each item show how low its score may fall at the target recall.
+How low an item's score may fall at the target recall is worked out from the item.
 Places that reach this score and hold as many of the item's runs of four bytes
 as the allowed edits must leave are verified exactly.  Items too short for a
 telling score are compared exactly everywhere.
@@ -40,8 +40,10 @@ LANES = 4096
 RUN, RUN_BITS = 4, 13
 #: Bytes from one start to the next where these are counted.
 STRIDE = 16
-#: Edited copies per item, a third for each way to edit.
-TRIALS = 48
+#: The letters that edits put in, and how many places within a gap between edits are told apart.
+LETTERS, PHASES = np.arange(97, 123, dtype=np.uint8), 8
+#: The normal distribution as so many values that are equally likely.
+NORMAL = np.array([NormalDist().inv_cdf((i + 0.5) / 200) for i in range(200)])
 #: Trigrams that lie within so many bytes are counted as held together.
 WINDOW = 8 * CELL
 #: Sixteen windows are added up with these signs before pairs are counted: products of different windows then cancel
@@ -106,7 +108,7 @@ def best_edit_distances(patterns: list[bytes], which: np.ndarray, texts: np.ndar
 def _grams(text: np.ndarray) -> np.ndarray:
     """The hashed trigram that starts at each byte but the last two."""
     x = text.astype(np.uint32)
-    joined = x[:-2] | x[1:-1] << np.uint32(8) | x[2:] << np.uint32(16)
+    joined = x[..., :-2] | x[..., 1:-1] << np.uint32(8) | x[..., 2:] << np.uint32(16)
     return (joined * np.uint32(2654435761) >> np.uint32(32 - GRAM_BITS)).astype(np.intp)
 
 
@@ -136,16 +138,6 @@ def pair_counts(texts: Iterable[str]) -> tuple[np.ndarray, int]:
     return pairs, total
 
 
-def _edited(text: bytes, edits: int, way: int, rng: np.random.Generator) -> bytes:
-    """The text after so many edits: of any kind at random places (way 0), or with even gaps, all bytes replaced (1) or deleted (2)."""
-    out = bytearray(text)
-    places = (np.arange(edits) + rng.random()) * len(text) / edits if way else np.sort(rng.random(edits)) * len(text)
-    kinds = rng.integers(0, 3, edits) if way == 0 else np.full(edits, way)
-    for at, kind, letter in zip(places[::-1].astype(int).tolist(), kinds.tolist(), rng.integers(97, 123, edits).tolist()):
-        out[at : at + (kind != 0)] = b"" if kind == 2 else bytes([letter])
-    return bytes(out)
-
-
 @dataclass(frozen=True)
 class ItemSearch:
     """Finds items in texts.  ``items`` are (id, normalised text), shortest first; weights and least scores are those of the long ones."""
@@ -163,8 +155,7 @@ class ItemSearch:
         if not long:
             return cls(known, similarity, np.zeros((1 << GRAM_BITS, 0), np.int16), np.zeros(0))
         weights, varied = cls._weights(long, pairs, total)
-        rng = np.random.default_rng(11)
-        least = [cls._least_score(text, weights[:, i], varied[i], similarity, recall, rng) for i, text in enumerate(long)]
+        least = [cls._least_score(text, weights[:, i], varied[i], similarity, recall) for i, text in enumerate(long)]
         return cls(known, similarity, weights, np.array(least))
 
     @staticmethod
@@ -184,19 +175,32 @@ class ItemSearch:
         return np.rint(weights).astype(np.int16), (weights * (spread @ weights)).sum(axis=0) / WINDOW
 
     @staticmethod
-    def _least_score(text: bytes, weights: np.ndarray, varied: float, similarity: float, recall: float, rng: np.random.Generator) -> float:
-        """The score that copies with all allowed edits reach at the given recall, amid ordinary text."""
-        edits, cells = allowed_edits(len(text), similarity), round(len(text) / CELL)
-        scores = np.zeros((TRIALS, (2 * len(text) // CELL + 3) * CELL), np.int64)
-        for i, row in enumerate(scores):
-            copy = _edited(text, edits, i % 3, rng) if edits else text
-            at = CELL + int(rng.integers(0, CELL))
-            row[at : at + len(copy) - 2] = weights[_grams(np.frombuffer(copy, np.uint8))]
-        sums = np.pad(np.cumsum(scores.reshape(TRIALS, -1, CELL).sum(axis=2), axis=1), ((0, 0), (1, 0)))
-        best = (sums[:, cells:] - sums[:, :-cells]).max(axis=1)
+    def _least_score(text: bytes, weights: np.ndarray, varied: float, similarity: float, recall: float) -> float:
+        """The score that copies with all allowed edits reach at the given recall, amid ordinary text.
+
+        Edits with even gaps cost most, because no two of them share a trigram.
+        The scores of such copies follow from the item itself, for every place
+        where the edits and the windows may begin and every letter put in, with
+        all these bytes replaced or all deleted.
+        """
+        data, edits, width = np.frombuffer(text, np.uint8), allowed_edits(len(text), similarity), round(len(text) / CELL) * CELL
         around = max(varied, 0.0) * (edits + CELL)  # the text beside a copy scores 0 on average, but varies
-        margin = 1.2 * NormalDist().inv_cdf(recall)  # few copies tell the spread only roughly
-        return min(best[way::3].mean() - margin * (best[way::3].var(ddof=1) + around) ** 0.5 for way in range(3))
+        starts = np.arange(-2 * CELL, 2 * CELL)
+        scores: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+        for phase in (np.arange(PHASES) + 0.5) / PHASES:
+            places = ((np.arange(edits) + phase) * len(text) / max(edits, 1)).astype(int)
+            replaced = np.repeat(data[None], len(LETTERS), axis=0)
+            replaced[:, places] = LETTERS[:, None]
+            for copies, found in zip((replaced, np.delete(data, places)[None]), scores):
+                held = weights[_grams(copies)].astype(np.float64)
+                # Letters vary on their own: each one's variance is that of the three trigrams that hold it.
+                beside = np.pad(held, ((0, 0), (2, 2 + len(text) - copies.shape[1])))
+                letters = sum(beside[:, places + i] for i in range(3)).var(axis=0).sum()
+                sums = np.append(0, np.cumsum(held.mean(axis=0)))
+                within = sums[np.clip(starts + width, 0, len(sums) - 1)] - sums[np.clip(starts, 0, len(sums) - 1)]
+                best = within.reshape(-1, CELL).max(axis=0)
+                found.append(best[:, None] + NORMAL * (letters + around) ** 0.5)
+        return min(float(np.quantile(found, 1 - recall)) for found in scores)
 
     def find(self, texts: Iterable[str]) -> list[tuple[int, int, int, float]]:
         """(text number, item id, edit distance, similarity) of each item found in each text."""
@@ -325,13 +329,17 @@ class ItemSearch:
                 near = starts[distances <= allowed_edits(len(pattern), self.similarity)]
                 add(np.full(len(near), item), near, near + lane + margin)
 
-        grams = _grams(text)
+        grams = np.ascontiguousarray(_grams(text).reshape(count, CELL).T)
         for group in range(0, len(self.least), GROUP):
             weights = np.ascontiguousarray(self.weights[:, group : group + GROUP])
             sums = np.zeros((count + 1, weights.shape[1]), np.int32)
-            for at in range(0, count, 64):
-                part = weights.take(grams[at * CELL : (at + 64) * CELL], axis=0)
-                sums[at + 1 : at + 65] = part.reshape(-1, CELL, weights.shape[1]).sum(axis=1, dtype=np.int16)
+            for at in range(0, count, 256):
+                # One trigram of every cell at a time, so that whole rows are added.
+                part = weights.take(grams[0, at : at + 256], axis=0)
+                more = np.empty_like(part)
+                for row in grams[1:, at : at + 256]:
+                    part += weights.take(row, axis=0, out=more, mode="clip")
+                sums[at + 1 : at + 257] = part
             np.cumsum(sums, axis=0, out=sums)
             sizes = np.array([round(len(t) / CELL) for _, t in self.items[short + group : short + group + GROUP]])
             for size in np.unique(sizes).tolist():
